@@ -15,7 +15,7 @@ visit join, so they never pile up in the single partition of the NULL key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.concepts import (EHR_TYPE_CONCEPT, ethnicity_concept, gender_concept,
@@ -25,8 +25,16 @@ from ..functions.numbers import lenient_double
 from ..sources.tables import identity_columns
 from .keys import ROWS_PER_BUCKET, with_dense_id
 
-EHR = F.lit(EHR_TYPE_CONCEPT).cast("int")
-UNMAPPED = F.lit(0).cast("int")
+
+def ehr_type() -> Column:
+    """The EHR record-type concept, as an int column."""
+    return F.lit(EHR_TYPE_CONCEPT).cast("int")
+
+
+def unmapped() -> Column:
+    """Concept 0: not mapped to a standard concept yet."""
+    return F.lit(0).cast("int")
+
 
 CDM_TABLES = ("person", "death", "visit_occurrence", "observation_period",
               "condition_occurrence", "drug_exposure", "procedure_occurrence",
@@ -88,7 +96,7 @@ def stg_visit(encounters: DataFrame, stg_person: DataFrame,
         F.coalesce(date_of_prefix(blank_to_null(F.col("stop"))), start).alias("visit_end_date"),
         F.col("encounterclass").alias("visit_source_value"),
         visit_concept(F.col("encounterclass")).alias("visit_concept_id"),
-        EHR.alias("visit_type_concept_id"),
+        ehr_type().alias("visit_type_concept_id"),
     )
 
 
@@ -108,7 +116,7 @@ def person(stg_person: DataFrame) -> DataFrame:
 def death(stg_person: DataFrame) -> DataFrame:
     """One row per person with a death date, kept even when it precedes birth."""
     return (stg_person.where(F.col("death_date").isNotNull())
-            .select("person_id", "death_date", EHR.alias("death_type_concept_id")))
+            .select("person_id", "death_date", ehr_type().alias("death_type_concept_id")))
 
 
 def visit_occurrence(stg_visit: DataFrame) -> DataFrame:
@@ -127,7 +135,7 @@ def observation_period(stg_visit: DataFrame,
                           rows_per_bucket=rows_per_bucket)
     return keyed.select("observation_period_id", "person_id",
                         "observation_period_start_date", "observation_period_end_date",
-                        EHR.alias("period_type_concept_id"))
+                        ehr_type().alias("period_type_concept_id"))
 
 
 def link_events(events: DataFrame, stg_person: DataFrame, stg_visit: DataFrame) -> DataFrame:
@@ -164,12 +172,12 @@ def condition_occurrence(conditions: DataFrame, stg_person: DataFrame, stg_visit
                        conditions, rows_per_bucket)
     return linked.select(
         "condition_occurrence_id", "person_id",
-        UNMAPPED.alias("condition_concept_id"),
+        unmapped().alias("condition_concept_id"),
         date_of_prefix(F.col("start")).alias("condition_start_date"),
         date_of_prefix(blank_to_null(F.col("stop"))).alias("condition_end_date"),
-        EHR.alias("condition_type_concept_id"),
+        ehr_type().alias("condition_type_concept_id"),
         F.col("code").alias("condition_source_value"),
-        UNMAPPED.alias("condition_source_concept_id"),
+        unmapped().alias("condition_source_concept_id"),
         "visit_occurrence_id",
     )
 
@@ -183,11 +191,11 @@ def drug_exposure(medications: DataFrame, stg_person: DataFrame, stg_visit: Data
     start = date_of_prefix(F.col("start"))
     return linked.select(
         "drug_exposure_id", "person_id",
-        UNMAPPED.alias("drug_concept_id"),
+        unmapped().alias("drug_concept_id"),
         start.alias("drug_exposure_start_date"),
         F.coalesce(date_of_prefix(blank_to_null(F.col("stop"))), start)
         .alias("drug_exposure_end_date"),
-        EHR.alias("drug_type_concept_id"),
+        ehr_type().alias("drug_type_concept_id"),
         F.col("code").alias("drug_source_value"),
         "visit_occurrence_id",
     )
@@ -201,9 +209,9 @@ def procedure_occurrence(procedures: DataFrame, stg_person: DataFrame, stg_visit
                        procedures, rows_per_bucket)
     return linked.select(
         "procedure_occurrence_id", "person_id",
-        UNMAPPED.alias("procedure_concept_id"),
+        unmapped().alias("procedure_concept_id"),
         date_of_prefix(F.col("start")).alias("procedure_date"),
-        EHR.alias("procedure_type_concept_id"),
+        ehr_type().alias("procedure_type_concept_id"),
         F.col("code").alias("procedure_source_value"),
         "visit_occurrence_id",
     )
@@ -233,9 +241,9 @@ def measurement(observations: DataFrame, stg_person: DataFrame, stg_visit: DataF
     extra = [F.col("value").alias("value_text")] if keep_value_text else []
     return linked.select(
         "measurement_id", "person_id",
-        UNMAPPED.alias("measurement_concept_id"),
+        unmapped().alias("measurement_concept_id"),
         date_of_prefix(F.col("date")).alias("measurement_date"),
-        EHR.alias("measurement_type_concept_id"),
+        ehr_type().alias("measurement_type_concept_id"),
         lenient_double(F.col("value")).alias("value_as_number"),
         F.col("units").alias("unit_source_value"),
         F.col("code").alias("measurement_source_value"),
@@ -254,9 +262,9 @@ def observation(observations: DataFrame, stg_person: DataFrame, stg_visit: DataF
                        observations, rows_per_bucket)
     return linked.select(
         "observation_id", "person_id",
-        UNMAPPED.alias("observation_concept_id"),
+        unmapped().alias("observation_concept_id"),
         date_of_prefix(F.col("date")).alias("observation_date"),
-        EHR.alias("observation_type_concept_id"),
+        ehr_type().alias("observation_type_concept_id"),
         F.col("value").alias("value_as_string"),
         F.col("units").alias("unit_source_value"),
         F.col("code").alias("observation_source_value"),

@@ -94,9 +94,9 @@ def stream_measurements(spark: SparkSession, observations_path: str, schema: T.S
         out = keyed.select(
             ((F.lit(batch_id + 1).cast("long") * F.lit(1 << BATCH_ID_SHIFT))
              + F.col("_local_id")).alias("measurement_id"),
-            "person_id", cdm_ops.UNMAPPED.alias("measurement_concept_id"),
+            "person_id", cdm_ops.unmapped().alias("measurement_concept_id"),
             cdm_ops.date_of_prefix(F.col("date")).alias("measurement_date"),
-            cdm_ops.EHR.alias("measurement_type_concept_id"),
+            cdm_ops.ehr_type().alias("measurement_type_concept_id"),
             cdm_ops.lenient_double(F.col("value")).alias("value_as_number"),
             F.col("units").alias("unit_source_value"),
             F.col("code").alias("measurement_source_value"),
