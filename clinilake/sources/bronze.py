@@ -29,7 +29,11 @@ KNOWN_TABLES = (
 )
 
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"',
-               "inferSchema": "false", "mode": "FAILFAST"}
+               "inferSchema": "false", "mode": "FAILFAST",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# The CSV parser reports a quoted empty field as this marker, so it can be told
+# apart from an unquoted empty field (NULL) and turned back into ''.
+QUOTED_EMPTY = "\u0000quoted-empty\u0000"
 
 LOAD_REPORT = T.StructType([T.StructField("table_name", T.StringType()),
                             T.StructField("status", T.StringType()),
@@ -38,8 +42,14 @@ LOAD_REPORT = T.StructType([T.StructField("table_name", T.StringType()),
 
 def bronze_csv_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """One headed CSV export as a table of text columns named in lower case."""
-    df = spark.read.options(**CSV_OPTIONS).option("sep", sep).csv(path)
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c.lower()) for c in df.columns])
+    df = (spark.read.options(**CSV_OPTIONS).option("sep", sep)
+          .option("emptyValue", QUOTED_EMPTY).csv(path))
+    return df.select(*[text_value(F.col(f"`{c}`")).alias(c.lower()) for c in df.columns])
+
+
+def text_value(c):
+    """A parsed CSV field as text, with the quoted-empty marker back to ''."""
+    return F.when(c == QUOTED_EMPTY, F.lit("")).otherwise(c.cast("string"))
 
 
 def csv_schema(columns: list[str]) -> T.StructType:
@@ -51,7 +61,8 @@ def write_csv_export(df: DataFrame, path: str) -> None:
     back exactly: NULL as an unquoted empty field, '' as a quoted one."""
     (df.coalesce(1).write.mode("errorifexists")
      .options(header="true", quote='"', escape='"', quoteAll="false",
-              nullValue=None, emptyValue='""')
+              emptyValue='""', ignoreLeadingWhiteSpace="false",
+              ignoreTrailingWhiteSpace="false")
      .csv(path))
 
 

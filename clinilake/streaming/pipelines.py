@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ..operators import cdm as cdm_ops
 from ..operators.keys import with_dense_id
-from ..sources.bronze import CSV_OPTIONS
+from ..sources.bronze import CSV_OPTIONS, QUOTED_EMPTY, text_value
 from .sink import append_batch, read_appended
 
 BATCH_ID_SHIFT = 40
@@ -58,6 +58,7 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     if fmt == "csv":
         reader = reader.options(**{k: v for k, v in CSV_OPTIONS.items()
                                    if k != "inferSchema"}).option("enforceSchema", "false")
+        reader = reader.option("emptyValue", QUOTED_EMPTY)
     if not _is_dir(spark, path):
         # A single file: watch its folder for files of that name.
         folder, name = path.rstrip("/").rsplit("/", 1)
@@ -78,6 +79,7 @@ def append_csv_exports(spark: SparkSession, landing_dir: str, columns: list[str]
     ``table_dir`` (a Parquet file sink); return the bronze table."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     stream = file_stream(spark, landing_dir, schema, "csv", max_files_per_trigger=16)
+    stream = stream.select(*[text_value(F.col(c)).alias(c) for c in columns])
     _run(stream.writeStream.format("parquet").option("path", table_dir), checkpoint)
     return spark.read.schema(schema).parquet(table_dir)
 
