@@ -122,6 +122,12 @@ def unmapped_codes(domains: dict[str, DataFrame],
                       F.col("source_code").alias("source_code_description"))
 
 
+def write_review_csv(codes: DataFrame, out_dir: str) -> None:
+    """Write the unmapped-code list as one headed CSV file for the mapping service."""
+    (codes.orderBy("domain", "source_code").coalesce(1).write.mode("errorifexists")
+     .options(header="true", quote='"', escape='"').csv(out_dir))
+
+
 def unmapped_code_frequency(domains: dict[str, DataFrame]) -> DataFrame:
     """Unmapped codes per domain by rows and distinct persons, ranked for review."""
     out = None

@@ -285,9 +285,14 @@ def dq_mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven checks in order; the JSON document of the report is written to
+    ``quality/report-*.json`` under the work folder."""
     t = _quality_tables(spark, data_dir)
     meds = read_raw(spark, data_dir, "medications", identity=False)
-    return quality.quality_report(spark, t, meds)
+    report = quality.quality_report(spark, t, meds)
+    out = storage.new_generation(f"{storage.work_dir(spark)}/quality")
+    storage.write_marker(spark, f"{out}/report.json", quality.report_json(report))
+    return report
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,17 +334,33 @@ def _domains(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {t: cdm[t] for t in vocabulary.DOMAIN_NAMES}
 
 
+def _stcm_root(spark: SparkSession) -> str:
+    return f"{storage.work_dir(spark)}/vocabulary/source_to_concept_map"
+
+
 def stcm_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stcm(spark, data_dir)
+    """Load the concept-map export into a new stored generation (replacing the
+    current map for readers) with its quarantine beside it; return the stored map."""
+    from ..sources.stcm import load_map
+    generation = load_map(spark, read_raw(spark, data_dir, "source_to_concept_map",
+                                          identity=False), _stcm_root(spark))
+    return spark.read.parquet(f"{generation}/map")
 
 
 def stcm_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stcm_invalid_rows(read_raw(spark, data_dir, "source_to_concept_map",
-                                      identity=False))
+    """The quarantined rows of a fresh concept-map load, as stored apart from it."""
+    from ..sources.stcm import load_map
+    generation = load_map(spark, read_raw(spark, data_dir, "source_to_concept_map",
+                                          identity=False), _stcm_root(spark))
+    return spark.read.parquet(f"{generation}/quarantine")
 
 
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vocabulary.unmapped_codes(_domains(spark, data_dir))
+    """Unmapped codes per domain, also written as one headed CSV for review."""
+    codes = vocabulary.unmapped_codes(_domains(spark, data_dir))
+    out = storage.new_generation(f"{storage.work_dir(spark)}/vocabulary/unmapped_codes")
+    vocabulary.write_review_csv(codes, out)
+    return spark.read.options(header="true").schema(codes.schema).csv(out)
 
 
 def apply_concept_map(spark: SparkSession, data_dir: str) -> DataFrame:
