@@ -276,13 +276,18 @@ class Cdm:
     """Lazily built CDM tables over one set of raw tables.
 
     Staging is built once per instance and shared by every mart, so a job that
-    needs several tables numbers persons and visits only once."""
+    needs several tables numbers persons and visits only once.  With
+    ``checkpoint`` the staging tables are written to the session's reliable
+    checkpoint folder when first built, which cuts their lineage: later jobs read
+    them back instead of recomputing the keys, and a lost executor costs a
+    re-read, not a rebuild."""
 
     def __init__(self, raw: dict[str, DataFrame], rows_per_bucket: int = ROWS_PER_BUCKET,
                  stg_person_df: DataFrame | None = None,
-                 stg_visit_df: DataFrame | None = None):
+                 stg_visit_df: DataFrame | None = None, checkpoint: bool = False):
         self.raw = raw
         self.rows_per_bucket = rows_per_bucket
+        self.checkpoint = checkpoint
         self._stg_person = stg_person_df
         self._stg_visit = stg_visit_df
         self._tables: dict[str, DataFrame] = {}
@@ -290,14 +295,18 @@ class Cdm:
     @property
     def stg_person(self) -> DataFrame:
         if self._stg_person is None:
-            self._stg_person = stg_person(self.raw["patients"], self.rows_per_bucket)
+            self._stg_person = self._cut(stg_person(self.raw["patients"],
+                                                    self.rows_per_bucket))
         return self._stg_person
 
+    def _cut(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.checkpoint else df
+
     @property
     def stg_visit(self) -> DataFrame:
         if self._stg_visit is None:
-            self._stg_visit = stg_visit(self.raw["encounters"], self.stg_person,
-                                        self.rows_per_bucket)
+            self._stg_visit = self._cut(stg_visit(self.raw["encounters"], self.stg_person,
+                                                  self.rows_per_bucket))
         return self._stg_visit
 
     def table(self, name: str) -> DataFrame:

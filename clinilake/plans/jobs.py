@@ -28,7 +28,7 @@ DEFAULT_COHORT_MEASUREMENT_TERM = "Body Weight"
 
 
 def _cdm(spark: SparkSession, data_dir: str) -> cdm_ops.Cdm:
-    return cdm_ops.Cdm(read_raw_tables(spark, data_dir))
+    return cdm_ops.Cdm(read_raw_tables(spark, data_dir), checkpoint=True)
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
