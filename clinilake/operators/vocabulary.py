@@ -196,3 +196,73 @@ def feedback_rounds(domains: dict[str, DataFrame], stcm: DataFrame,
         "round", F.col("_release").alias("valid_start_date"), "table_name",
         F.col("n_updated").cast("long").alias("n_updated"),
         (F.col("n_zero") - cumulative).cast("long").alias("n_unmapped"))
+
+
+# Raw table holding the labels of each domain's source codes.
+DOMAIN_LABEL_SOURCES = {
+    "condition_occurrence": "conditions",
+    "drug_exposure": "medications",
+    "procedure_occurrence": "procedures",
+    "measurement": "observations",
+    "observation": "observations",
+}
+
+
+def label_key(c) -> "F.Column":
+    """A label reduced to its sorted bag of lower-case words, so word order, case,
+    punctuation and blanks do not matter."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.array_join(F.array_sort(F.array_distinct(words)), " ")
+
+
+def unmapped_labels(domains: dict[str, DataFrame], raw: dict[str, DataFrame]) -> DataFrame:
+    """Distinct (domain, source_code, description) of codes still at concept 0,
+    labelled from the raw export their domain is built from."""
+    out = None
+    for table in DOMAIN_NAMES:
+        _, concept, source = domain_columns(table)
+        codes = (domains[table].where((F.col(concept) == 0) & F.col(source).isNotNull())
+                 .select(F.col(source).alias("source_code")).distinct())
+        raw_table = raw[DOMAIN_LABEL_SOURCES[table]]
+        if "description" not in raw_table.columns:
+            continue
+        labels = raw_table.select(F.col("code").alias("source_code"), "description").distinct()
+        one = codes.join(labels, "source_code").withColumn("domain", F.lit(table))
+        out = one if out is None else out.unionByName(one)
+    return out.select("domain", "source_code", "description")
+
+
+def suggest_concepts(unmapped: DataFrame, stcm: DataFrame,
+                     vocabulary: str = DEFAULT_VOCABULARY) -> DataFrame:
+    """Suggest a standard concept for each unmapped (domain, code, label).
+
+    The reviewed map rows teach which concepts each label key leads to: per key,
+    the target chosen most often (ties to the smaller id) with its share of the
+    key's reviewed rows as confidence.  A code whose own code has an active map
+    row gets that row's target ('reviewed_code'); otherwise a code whose label key
+    was reviewed gets the learned target ('label_match').  Codes with neither get
+    no suggestion, for the reviewer to map by hand.  Every step is an equi-join
+    or an aggregate on the label key, so no label is compared with every other.
+    """
+    active = active_rows(stcm, vocabulary)
+    learned = (active.where(F.col("source_code_description").isNotNull())
+               .groupBy(label_key(F.col("source_code_description")).alias("key"),
+                        "target_concept_id").agg(F.count(F.lit(1)).alias("n")))
+    ranked = learned.withColumn("share", F.col("n") / F.sum("n").over(
+        Window.partitionBy("key"))).withColumn("pick", F.row_number().over(
+            Window.partitionBy("key").orderBy(F.desc("n"), F.asc("target_concept_id"))))
+    by_label = ranked.where(F.col("pick") == 1).select(
+        "key", F.col("target_concept_id").alias("label_target"),
+        F.col("share").alias("label_share"), F.col("n").alias("label_support"))
+    by_code = code_targets(stcm, vocabulary).withColumnRenamed("_target", "code_target")
+    keyed = unmapped.withColumn("key", label_key(F.col("description")))
+    joined = (keyed.join(by_code, "source_code", "left").join(by_label, "key", "left"))
+    method = (F.when(F.col("code_target").isNotNull(), F.lit("reviewed_code"))
+              .when(F.col("label_target").isNotNull(), F.lit("label_match")))
+    return joined.select(
+        "domain", "source_code", "description",
+        F.coalesce("code_target", "label_target").alias("suggested_concept_id"),
+        method.alias("method"),
+        F.when(F.col("code_target").isNotNull(), F.lit(1.0))
+        .otherwise(F.col("label_share")).alias("confidence"),
+        F.coalesce(F.col("label_support"), F.lit(0)).cast("long").alias("n_support"))

@@ -129,6 +129,14 @@ def build_and_gate(spark: SparkSession, data_dir: str, raise_on_failure: bool =
     return report, suite
 
 
+def warehouse_scan(spark: SparkSession, data_dir: str, table: str = "person") -> DataFrame:
+    """A table of the stored warehouse built from ``data_dir``."""
+    from ..sources.warehouse_scan import read_cdm_table
+    from .warehouse import warehouse_for
+    stored_cdm(spark, data_dir)
+    return read_cdm_table(spark, warehouse_for(spark, data_dir), table)
+
+
 # -------------------------------------------------------------------- cohorts
 
 def code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,6 +405,14 @@ def concept_map_feedback_rounds(spark: SparkSession, data_dir: str) -> DataFrame
     return vocabulary.feedback_rounds(_domains(spark, data_dir), _stcm(spark, data_dir))
 
 
+def concept_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested standard concepts for the unmapped codes of the stored warehouse."""
+    raw = read_raw_tables(spark, data_dir, names=("conditions", "medications", "procedures",
+                                                  "observations"), identity=False)
+    unmapped = vocabulary.unmapped_labels(_domains(spark, data_dir), raw)
+    return vocabulary.suggest_concepts(unmapped, _stcm(spark, data_dir))
+
+
 def concept_map_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the map to the five domain tables of the stored warehouse, store them in
     a new mapped generation, and report updates and remaining unmapped share."""

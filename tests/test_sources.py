@@ -51,3 +51,12 @@ def test_missing_export_folder_fails(spark, scratch):
     with pytest.raises(FileNotFoundError):
         bronze.bronze_load(spark, os.path.join(scratch, "nope"), f"{scratch}/bronze")
     assert storage.current_generation(spark, f"{scratch}/bronze") is None
+
+
+def test_warehouse_scan_rejects_unsafe_names(spark, scratch):
+    from clinilake.sources.warehouse_scan import read_cdm_table, safe_name
+    for bad in ("../etc", "person; DROP TABLE x", "", "a/b"):
+        with pytest.raises(ValueError):
+            safe_name(bad)
+    with pytest.raises(FileNotFoundError):
+        read_cdm_table(spark, f"{scratch}/none", "person")
