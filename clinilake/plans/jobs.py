@@ -310,8 +310,14 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ profiling
 
 def bronze_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.bronze_schema_check(spark, read_raw_tables(spark, data_dir,
-                                                                identity=False))
+    """Required columns of the six raw tables; an unreadable table has none."""
+    tables = {}
+    for name in CDM_SOURCES:
+        try:
+            tables[name] = read_raw(spark, data_dir, name, identity=False)
+        except Exception:
+            tables[name] = None
+    return profiling.bronze_schema_check(spark, tables)
 
 
 def bronze_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,10 +67,26 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFra
     return open_generation(spark, generation)
 
 
+def build_code_digest() -> str:
+    """A digest of the code that decides what a build stores, so a warehouse
+    built by another version of the build is never mistaken for a current one."""
+    import hashlib
+    from pathlib import Path
+    package = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha256()
+    for rel in ("operators/cdm.py", "operators/keys.py", "plans/warehouse.py",
+                "sources/tables.py", "functions/concepts.py", "functions/dates.py",
+                "functions/numbers.py"):
+        digest.update((package / rel).read_bytes())
+    return digest.hexdigest()[:16]
+
+
 def warehouse_for(spark: SparkSession, data_dir: str) -> str:
-    """The warehouse folder that belongs to one folder of raw tables."""
+    """The warehouse folder that belongs to one folder of raw tables and to this
+    version of the build."""
     paths = [table_path(data_dir, n) for n in CDM_SOURCES]
-    return f"{storage.work_dir(spark)}/warehouse/{storage.input_signature(spark, paths)}"
+    signature = storage.input_signature(spark, paths)
+    return f"{storage.work_dir(spark)}/warehouse/{signature}-{build_code_digest()}"
 
 
 def stored_cdm(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
