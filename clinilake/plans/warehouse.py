@@ -9,6 +9,8 @@ groups by their statistics.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cdm as cdm_ops
@@ -25,7 +27,8 @@ def store(df: DataFrame, path: str, sort_by: str | None = "person_id") -> None:
 
 
 def build_into(spark: SparkSession, raw: dict[str, DataFrame], generation: str,
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> list[tuple[str, int]]:
+               rows_per_bucket: int = ROWS_PER_BUCKET, parallel_tables: int = 4
+               ) -> list[tuple[str, int]]:
     """Store staging and the nine CDM tables under ``generation``; (table, rows)."""
     staged = cdm_ops.Cdm(raw, rows_per_bucket)
     store(staged.stg_person, f"{generation}/staging/stg_person")
@@ -34,12 +37,18 @@ def build_into(spark: SparkSession, raw: dict[str, DataFrame], generation: str,
           f"{generation}/staging/stg_visit")
     sv = spark.read.parquet(f"{generation}/staging/stg_visit")
     marts = cdm_ops.Cdm(raw, rows_per_bucket, stg_person_df=sp, stg_visit_df=sv)
-    counts = []
-    for name in cdm_ops.CDM_TABLES:
+
+    def build_one(name: str) -> tuple[str, int]:
         path = f"{generation}/omop/{name}"
-        store(marts[name], path)
-        counts.append((name, spark.read.parquet(path).count()))
-    return counts
+        store(marts.table(name), path)
+        return name, spark.read.parquet(path).count()
+
+    # The marts depend only on the stored staging, so they are independent Spark
+    # jobs; submitting them together keeps the cluster busy while small tables
+    # finish and large ones are still shuffling.
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        counts = dict(pool.map(build_one, cdm_ops.CDM_TABLES))
+    return [(name, counts[name]) for name in cdm_ops.CDM_TABLES]
 
 
 def open_generation(spark: SparkSession, generation: str) -> dict[str, DataFrame]:
