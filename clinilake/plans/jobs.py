@@ -486,10 +486,16 @@ def fhir_bundle_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the first persons as bundles, write them as JSON lines, and return
     (bundle_id, n_entries, json)."""
     from ..sources.fhir_sink import write_bundles
+    import logging
     _, chosen, resources = _export(spark, data_dir)
     bundles, entries = fhir.export_bundles(resources, chosen)
     out = storage.new_generation(f"{storage.work_dir(spark)}/fhir-export")
     write_bundles(bundles, out)
+    counts = fhir.resource_counts(entries)
+    counts.write.mode("errorifexists").parquet(f"{out}/resource_counts")
+    logging.getLogger("clinilake.fhir").info(
+        "exported %s", {r.resource_type: r.n for r in
+                        spark.read.parquet(f"{out}/resource_counts").collect()})
     return spark.read.parquet(f"{out}/bundles").select("bundle_id", "n_entries", "json")
 
 

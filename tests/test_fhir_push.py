@@ -1,0 +1,45 @@
+import sys
+
+from pyspark import cloudpickle
+
+from clinilake.sources.fhir_sink import RECEIPT_SCHEMA, push_bundles
+
+
+class FakeTransport:
+    """A made-up endpoint: ready after two failed polls, accepts bundle 2 only after
+    the first run, and rejects bundle 3 with HTTP 422."""
+
+    def __init__(self):
+        self.polls = 0
+
+    def wait_ready(self, attempts=40, delay=0.0):
+        for _ in range(attempts):
+            self.polls += 1
+            if self.polls >= 3:
+                return True
+        return False
+
+    def post(self, bundle_id, body):
+        if bundle_id == 3:
+            return 422, None, "unprocessable"
+        return 200, body.count('"fullUrl"'), None
+
+
+def test_push_records_receipts_and_resumes(spark, scratch):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    bundles = spark.createDataFrame(
+        [(1, '{"entry":[{"fullUrl":"a"},{"fullUrl":"b"},{"fullUrl":"c"}]}'),
+         (3, '{"entry":[]}')], "bundle_id bigint, json string")
+    transport = FakeTransport()
+    receipts = push_bundles(bundles, transport, f"{scratch}/receipts")
+    assert transport.polls == 3
+    got = {r.bundle_id: (r.http_status, r.n_processed) for r in receipts.collect()}
+    assert got == {1: (200, 3), 3: (422, None)}
+    # A rerun sends only what has no successful receipt.
+    more = bundles.union(spark.createDataFrame([(2, '{"entry":[{"fullUrl":"x"}]}')],
+                                               "bundle_id bigint, json string"))
+    receipts = push_bundles(more, FakeTransport(), f"{scratch}/receipts")
+    rows = sorted((r.bundle_id, r.http_status) for r in receipts.collect())
+    assert rows == [(1, 200), (2, 200), (3, 422), (3, 422)]
+    assert receipts.schema.simpleString().startswith("struct<bundle_id:bigint")
+    assert RECEIPT_SCHEMA.startswith("bundle_id")
