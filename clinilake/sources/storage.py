@@ -95,7 +95,6 @@ def work_dir(spark: SparkSession) -> str:
         import tempfile
         root = tempfile.mkdtemp(prefix="clinilake-")
         spark.conf.set(WORK_DIR_CONF, root)
-        return root
     if not root:
         raise RuntimeError("set spark.checkpoint.dir (or clinilake.work.dir) to a shared "
                            "folder for stored tables")
