@@ -300,7 +300,13 @@ class Cdm:
         return self._stg_person
 
     def _cut(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.checkpoint else df
+        if not self.checkpoint:
+            return df
+        sc = df.sparkSession.sparkContext
+        if not sc.getCheckpointDir():
+            from ..sources.storage import work_dir
+            sc.setCheckpointDir(f"{work_dir(df.sparkSession)}/checkpoints")
+        return df.checkpoint(eager=True)
 
     @property
     def stg_visit(self) -> DataFrame:
