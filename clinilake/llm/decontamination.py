@@ -25,7 +25,7 @@ BLOCK_SHINGLES = 1 << 18
 
 def shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
     """Sorted hashes of all runs of ``size`` lower-case words; empty for shorter texts."""
-    words = F.transform(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != ""), F.xxhash64)
+    words = F.transform(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != ""), lambda w: F.xxhash64(w))
     # The one-element array binds the words to a name, else they would be split anew for each shingle.
     return F.transform(F.array(words), lambda w: F.when(F.size(w) >= size, F.sort_array(F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(w) - size, F.lit(0))),
