@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinilake.llm import decontamination, language, packing, quality_classifier, quality_rules, token_files, tokens, warc
-from clinilake.sources.storage import work_dir
+from clinilake.llm import decontamination, language, packing, quality_classifier, quality_rules, similar_documents, token_files, tokens, warc
+from clinilake.llm.store import new_folder
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -22,11 +21,6 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
-
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether it exceeds a context of 1024."""
     return tokens.count_tokens(table(spark, folder, "documents"), vocabulary())
@@ -79,3 +73,8 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of documents that it is linked with by near-equal word shingles."""
+    return similar_documents.similar_documents(table(spark, folder, "documents"))
