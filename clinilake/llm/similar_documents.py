@@ -26,9 +26,8 @@ from clinilake.llm.store import components, stored
 SHINGLE_WORDS, PERCENT = 3, 90
 #: Slots of the table of token counts that orders the tokens.
 COUNT_BITS = 18
-MOST_SHARED = 8
 #: Sets that share a token and are paired one by one; more form a block.
-PAIRED = 32
+PAIRED = 64
 #: Sets and shingles of one side of a comparison task.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
 
@@ -55,6 +54,17 @@ def _slot(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
+def _first(n: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """Tokens of a set of ``n`` among which similar sets share one at least."""
+    return n - -(-n * percent // 100) + 1
+
+
+def _least_depth(n: np.ndarray, percent: int) -> np.ndarray:
+    """Shared tokens that any set similar to one of ``n`` tokens asks for at least."""
+    smallest = -(-n * percent // 100)
+    return np.minimum(1 + _first(smallest, percent) / 3, -(-smallest * percent // 100)).astype(np.int64)
+
+
 def describe(rows: DataFrame, size: int) -> DataFrame:
     """A row (doc, set, n_shingles) per document, and rows (slot, n) that count the tokens of each task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +113,10 @@ def prefixes(rows: DataFrame, excess: np.ndarray, size: int, percent: int) -> Da
                 often = shared.value[_slot(tokens)]
                 order = np.lexsort((tokens, often))
                 overlap = -(-n * percent // 100)
-                first = n - overlap + 1
-                cost = often[order[:first]].sum() + first // 16
-                depth = int(min(1 + np.log2(1 + cost), MOST_SHARED, overlap))
+                first = _first(n, percent)
+                # Comparing a large set is dear, and common tokens bring many candidates.
+                cost = first / 3 + np.log2(1 + often[order[:first]].sum())
+                depth = int(min(1 + cost, overlap))
                 chosen = tokens[order[:first + depth - 1]].view(np.int64)
                 level = np.maximum(np.arange(len(chosen)) - first + 2, 1)
                 out.append((chosen, np.full(len(chosen), name), np.full(len(chosen), n), level, np.full(len(chosen), depth)))
@@ -148,7 +159,7 @@ def candidates(prefix: DataFrame, percent: int) -> DataFrame:
                 large = np.repeat(sizes > PAIRED, sizes)
                 if large.any():
                     first = np.repeat(rows[1, starts], sizes)
-                    yield emit(first[large], rows[1, large], np.ones(large.sum(), dtype=np.int64), True)
+                    yield emit(first[large], rows[1, large], _least_depth(rows[2, large], percent), True)
                 yield from pairs(rows[:, ~large])
 
         for batch in batches:
@@ -158,7 +169,7 @@ def candidates(prefix: DataFrame, percent: int) -> DataFrame:
             rows = rows[:, np.r_[True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)]]  # copies met in several tasks
             if hub is not None:
                 more = rows[0] == hub[0]
-                yield emit(np.full(more.sum(), hub[1]), rows[1, more], np.ones(more.sum(), dtype=np.int64), True)
+                yield emit(np.full(more.sum(), hub[1]), rows[1, more], _least_depth(rows[2, more], percent), True)
                 rows = rows[:, ~more]
                 if not rows.shape[1]:
                     held = rows
@@ -224,8 +235,13 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, size: int = SHING
 
     known = described.where("slot is null").select("doc", "set", "n_shingles")
     found = candidates(prefixes(rows, excess, size, percent), percent)
-    found = (found.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("need").alias("need"), F.max("block").alias("block"))
-             .where("block or n >= need").select("a", "b"))
+    found = stored(found.groupBy("a", "b", "block").agg(F.count("*").alias("n"), F.max("need").alias("need")), "shared")
+    pairs, blocks = found.where("not block"), found.where("block")
+    # A member whose shared tokens, in all blocks and with its closest partner, are too few has no similar set.
+    closest = pairs.select(F.explode(F.array("a", "b")).alias("b"), "n").groupBy("b").agg(F.max("n").alias("closest"))
+    common = blocks.groupBy("b").agg(F.sum("n").alias("common")).join(closest, "b", "left")
+    blocks = blocks.join(common, "b").where(F.col("common") + F.coalesce("closest", F.lit(0)) >= F.col("need"))
+    found = pairs.where("n >= need").select("a", "b").unionByName(blocks.select("a", "b"))
     found = stored(found, "candidates")
     members = found.unionByName(found.select("a", F.col("a").alias("b"))).distinct().select(F.col("a").alias("hub"), F.col("b").alias("set"))
     nodes = known.where("set is not null").groupBy("set").agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n"))
