@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinilake.llm import decontamination, language, packing, quality_classifier, quality_rules, similar_documents, token_files, tokens, warc
+from clinilake.llm import decontamination, language, packing, passages, quality_classifier, quality_rules, similar_documents, token_files, tokens, warc
 from clinilake.llm.store import new_folder
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -78,3 +78,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of documents that it is linked with by near-equal word shingles."""
     return similar_documents.similar_documents(table(spark, folder, "documents"))
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes or more that occur earlier."""
+    cut = passages.cut_repeats(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
