@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 from clinilake.llm import textscan
 from clinilake.llm.store import stored
 
-LENGTH, RUN = 100, 32
+#: Longer runs make more samples; shorter ones leave more single strings to compare.
+LENGTH, RUN = 100, 48
+#: The last bits of a stretch's hash hold its number of starts, to keep the sorted rows small.
+COUNT_BITS = 7
 
 
 def _samples(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Stretches of strings with one sample: rank, hash, first start and number of starts."""
+    """Stretches of strings with one sample: rank, hash with the number of starts, and first start."""
     starts = np.flatnonzero(textscan.inside_texts(offsets, length))
     if not len(starts):
-        return (starts.astype(np.uint64),) * 2 + (starts,) * 2
+        return (starts.astype(np.uint64),) * 2 + (starts,)
     at = np.arange(len(data) - RUN + 1)
     ranks = textscan.span_hashes(data, at, at + RUN)
     value, where, width = ranks, at, 1
@@ -42,21 +45,22 @@ def _samples(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     first = np.flatnonzero(np.r_[True, sample[1:] != sample[:-1]])
     low, n = starts[first], np.diff(np.r_[first, len(starts)])
     whole = textscan.span_hashes(data, low, low + n + length - 1)
-    return ranks[sample[first]], textscan.mix(whole + (sample[first] - low).astype(np.uint64)), low, n
+    hashes = textscan.mix(whole + (sample[first] - low).astype(np.uint64))
+    return ranks[sample[first]], hashes >> np.uint64(COUNT_BITS) << np.uint64(COUNT_BITS) | n.astype(np.uint64), low
 
 
 def _stretches(rows: DataFrame, length: int) -> DataFrame:
-    """(rank, hash, doc, low, n): every stretch of every text."""
+    """(rank, hash, doc, low): every stretch of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in textscan.slices(batch.column(1)):
-                ranks, hashes, low, n = _samples(data, offsets, length)
+                ranks, hashes, low = _samples(data, offsets, length)
                 row = np.searchsorted(offsets, low, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ranks.view(np.int64)), pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(row + first)),
-                     pa.array((low - offsets[row]).astype(np.int32)), pa.array(n.astype(np.int32))], names=["rank", "hash", "doc", "low", "n"])
+                     pa.array((low - offsets[row]).astype(np.int32))], names=["rank", "hash", "doc", "low"])
 
-    return rows.mapInArrow(run, f"rank long, hash long, doc {rows.schema['doc'].dataType.simpleString()}, low int, n int")
+    return rows.mapInArrow(run, f"rank long, hash long, doc {rows.schema['doc'].dataType.simpleString()}, low int")
 
 
 def _strings(texts: DataFrame, length: int) -> DataFrame:
@@ -85,7 +89,8 @@ def repeated_strings(rows: DataFrame, length: int) -> DataFrame:
     found = (_stretches(rows, length)
              .withColumn("again", F.coalesce(F.lag("hash").over(bucket.orderBy("hash", "doc", "low")) == F.col("hash"), F.lit(False)))
              .withColumn("mixed", F.min("hash").over(bucket) != F.max("hash").over(bucket))
-             .where("again or mixed").select("doc", "low", "n", "again"))
+             .where("again or mixed")
+             .select("doc", "low", F.col("hash").bitwiseAND((1 << COUNT_BITS) - 1).cast("int").alias("n"), "again"))
     found = stored(found, "stretches")
     open_ = found.where("not again").groupBy("doc").agg(F.collect_list(F.struct("low", "n")).alias("open"))
     single = _strings(rows.join(open_, "doc").select("doc", "text", "open"), length)
@@ -104,8 +109,11 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False, id
     that share an id are taken for one row, what is cut from one being cut from all;
     rows with a NULL id stay whole.  Other columns are left out.
     """
+    if not RUN <= length < RUN + (1 << COUNT_BITS) - 1:
+        raise ValueError(f"length must lie between {RUN} and {RUN + (1 << COUNT_BITS) - 2}")
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    cuts = repeated_strings(rows.where("doc is not null"), length).groupBy("doc").agg(F.collect_list(F.struct("low", "n")).alias("cuts"))
+    named = rows.where("doc is not null")
+    cuts = repeated_strings(named, length).groupBy("doc").agg(F.collect_list(F.struct("low", "n")).alias("cuts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,5 +136,8 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False, id
                      pa.array(kept, pa.string() if as_text else pa.binary())], names=[id_col, "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = rows.schema["doc"].dataType.simpleString()
-    return rows.join(cuts, "doc", "left").select("doc", "text", "cuts").mapInArrow(
+    # Both joins deal the same rows by id, so Spark shuffles the texts once.
+    listed = named.join(cuts, "doc", "left").select("doc", "text", "cuts")
+    listed = listed.unionByName(rows.where("doc is null"), allowMissingColumns=True)
+    return listed.mapInArrow(
         run, f"`{id_col}` {kind}, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
