@@ -19,6 +19,8 @@ from clinilake.llm import textscan
 
 NGRAM, SLOT_BITS = 3, 16
 THRESHOLD = -0.3
+#: N-grams' worth of corpus text that is added to the target, so that rare ones don't decide.
+SMOOTHING = 4096
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -54,8 +56,7 @@ def log_ratios(counts: DataFrame) -> np.ndarray:
     if not target.any():
         return np.zeros(len(raw), dtype=np.float32)
     prior = (raw + 1) / (raw.sum() + len(raw))
-    # The corpus shares, worth one count per slot, smooth the smaller target counts.
-    share = (target + prior * len(raw)) / (target.sum() + len(raw))
+    share = (target + prior * SMOOTHING) / (target.sum() + SMOOTHING)
     return (np.log(share) - np.log(prior)).astype(np.float32)
 
 
