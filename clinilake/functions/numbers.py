@@ -12,7 +12,7 @@ NUMBER_PATTERN = (
     r"^\s*("
     r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
     r"|(?i:nan)"
-    r"|[+-]?(?i:inf|infinity)"
+    r"|[+-]?(?i:infinity)"
     r")\s*$"
 )
 

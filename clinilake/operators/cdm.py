@@ -23,7 +23,7 @@ from ..functions.concepts import (EHR_TYPE_CONCEPT, ethnicity_concept, gender_co
 from ..functions.dates import blank_to_null, date_of_prefix
 from ..functions.numbers import lenient_double
 from ..sources.tables import identity_columns
-from .keys import ROWS_PER_BUCKET, with_dense_id
+from .keys import with_dense_id
 
 
 def ehr_type() -> Column:
@@ -52,14 +52,13 @@ DOMAINS = (
 )
 
 
-def stg_person(patients: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def stg_person(patients: DataFrame) -> DataFrame:
     """Key each patient row by its rank of id (text order), type its dates and map
     gender, race and ethnicity to concepts."""
     keyed = with_dense_id(
         patients.select("id", "birthdate", "deathdate", "gender", "race", "ethnicity",
                         *identity_columns(patients)),
-        "person_id", order=["id"], tiebreak=identity_columns(patients),
-        rows_per_bucket=rows_per_bucket)
+        "person_id", order=["id"], tiebreak=identity_columns(patients))
     return keyed.select(
         "person_id",
         F.col("id").alias("person_source_value"),
@@ -78,15 +77,14 @@ def _persons(stg_person: DataFrame) -> DataFrame:
     return stg_person.select(F.col("person_source_value").alias("_patient"), "person_id")
 
 
-def stg_visit(encounters: DataFrame, stg_person: DataFrame,
-              rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def stg_visit(encounters: DataFrame, stg_person: DataFrame) -> DataFrame:
     """Pair encounters with their persons (unknown patients drop out), key the
     pairs by encounter id, type the dates and map the class to a visit concept."""
     ident = identity_columns(encounters)
     paired = (encounters.select("id", "patient", "start", "stop", "encounterclass", *ident)
               .join(_persons(stg_person), F.col("patient") == F.col("_patient")))
     keyed = with_dense_id(paired, "visit_occurrence_id", order=["id"],
-                          tiebreak=ident + ["person_id"], rows_per_bucket=rows_per_bucket)
+                          tiebreak=ident + ["person_id"])
     start = date_of_prefix(F.col("start"))
     return keyed.select(
         "visit_occurrence_id",
@@ -125,14 +123,12 @@ def visit_occurrence(stg_visit: DataFrame) -> DataFrame:
                             "visit_source_value")
 
 
-def observation_period(stg_visit: DataFrame,
-                       rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def observation_period(stg_visit: DataFrame) -> DataFrame:
     """Per person with visits: earliest visit start to latest visit end."""
     spans = (stg_visit.groupBy("person_id")
              .agg(F.min("visit_start_date").alias("observation_period_start_date"),
                   F.max("visit_end_date").alias("observation_period_end_date")))
-    keyed = with_dense_id(spans, "observation_period_id", order=["person_id"],
-                          rows_per_bucket=rows_per_bucket)
+    keyed = with_dense_id(spans, "observation_period_id", order=["person_id"])
     return keyed.select("observation_period_id", "person_id",
                         "observation_period_start_date", "observation_period_end_date",
                         ehr_type().alias("period_type_concept_id"))
@@ -156,20 +152,18 @@ def link_events(events: DataFrame, stg_person: DataFrame, stg_visit: DataFrame)
     return with_encounter.unionByName(without_encounter)
 
 
-def _numbered(linked: DataFrame, id_col: str, source: DataFrame,
-              rows_per_bucket: int) -> DataFrame:
+def _numbered(linked: DataFrame, id_col: str, source: DataFrame) -> DataFrame:
     ident = identity_columns(source) + ["person_id", "visit_occurrence_id"]
     if not identity_columns(source):
         ident = list(linked.columns)
-    return with_dense_id(linked, id_col, tiebreak=ident, rows_per_bucket=rows_per_bucket)
+    return with_dense_id(linked, id_col, tiebreak=ident)
 
 
-def condition_occurrence(conditions: DataFrame, stg_person: DataFrame, stg_visit: DataFrame,
-                         rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def condition_occurrence(conditions: DataFrame, stg_person: DataFrame, stg_visit: DataFrame) -> DataFrame:
     src = conditions.select("patient", "encounter", "start", "stop", "code",
                             *identity_columns(conditions))
     linked = _numbered(link_events(src, stg_person, stg_visit), "condition_occurrence_id",
-                       conditions, rows_per_bucket)
+                       conditions)
     return linked.select(
         "condition_occurrence_id", "person_id",
         unmapped().alias("condition_concept_id"),
@@ -182,12 +176,11 @@ def condition_occurrence(conditions: DataFrame, stg_person: DataFrame, stg_visit
     )
 
 
-def drug_exposure(medications: DataFrame, stg_person: DataFrame, stg_visit: DataFrame,
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def drug_exposure(medications: DataFrame, stg_person: DataFrame, stg_visit: DataFrame) -> DataFrame:
     src = medications.select("patient", "encounter", "start", "stop", "code",
                              *identity_columns(medications))
     linked = _numbered(link_events(src, stg_person, stg_visit), "drug_exposure_id",
-                       medications, rows_per_bucket)
+                       medications)
     start = date_of_prefix(F.col("start"))
     return linked.select(
         "drug_exposure_id", "person_id",
@@ -201,12 +194,11 @@ def drug_exposure(medications: DataFrame, stg_person: DataFrame, stg_visit: Data
     )
 
 
-def procedure_occurrence(procedures: DataFrame, stg_person: DataFrame, stg_visit: DataFrame,
-                         rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def procedure_occurrence(procedures: DataFrame, stg_person: DataFrame, stg_visit: DataFrame) -> DataFrame:
     src = procedures.select("patient", "encounter", "start", "code",
                             *identity_columns(procedures))
     linked = _numbered(link_events(src, stg_person, stg_visit), "procedure_occurrence_id",
-                       procedures, rows_per_bucket)
+                       procedures)
     return linked.select(
         "procedure_occurrence_id", "person_id",
         unmapped().alias("procedure_concept_id"),
@@ -228,8 +220,7 @@ def text_observations(observations: DataFrame) -> DataFrame:
                               & (F.lower(F.col("type")) != "numeric"))
 
 
-def measurement(observations: DataFrame, stg_person: DataFrame, stg_visit: DataFrame,
-                rows_per_bucket: int = ROWS_PER_BUCKET, keep_value_text: bool = False
+def measurement(observations: DataFrame, stg_person: DataFrame, stg_visit: DataFrame, keep_value_text: bool = False
                 ) -> DataFrame:
     """Numeric observations as measurements; an unreadable value becomes NULL and
     the row stays.  ``keep_value_text`` adds the raw text as ``value_text``."""
@@ -237,7 +228,7 @@ def measurement(observations: DataFrame, stg_person: DataFrame, stg_visit: DataF
         "patient", "encounter", "date", "code", "value", "units",
         *identity_columns(observations))
     linked = _numbered(link_events(src, stg_person, stg_visit), "measurement_id",
-                       observations, rows_per_bucket)
+                       observations)
     extra = [F.col("value").alias("value_text")] if keep_value_text else []
     return linked.select(
         "measurement_id", "person_id",
@@ -252,14 +243,13 @@ def measurement(observations: DataFrame, stg_person: DataFrame, stg_visit: DataF
     )
 
 
-def observation(observations: DataFrame, stg_person: DataFrame, stg_visit: DataFrame,
-                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def observation(observations: DataFrame, stg_person: DataFrame, stg_visit: DataFrame) -> DataFrame:
     """Non-numeric observations, with the value kept as text."""
     src = text_observations(observations).select(
         "patient", "encounter", "date", "code", "value", "units",
         *identity_columns(observations))
     linked = _numbered(link_events(src, stg_person, stg_visit), "observation_id",
-                       observations, rows_per_bucket)
+                       observations)
     return linked.select(
         "observation_id", "person_id",
         unmapped().alias("observation_concept_id"),
@@ -282,11 +272,10 @@ class Cdm:
     them back instead of recomputing the keys, and a lost executor costs a
     re-read, not a rebuild."""
 
-    def __init__(self, raw: dict[str, DataFrame], rows_per_bucket: int = ROWS_PER_BUCKET,
+    def __init__(self, raw: dict[str, DataFrame],
                  stg_person_df: DataFrame | None = None,
                  stg_visit_df: DataFrame | None = None, checkpoint: bool = False):
         self.raw = raw
-        self.rows_per_bucket = rows_per_bucket
         self.checkpoint = checkpoint
         self._stg_person = stg_person_df
         self._stg_visit = stg_visit_df
@@ -295,8 +284,7 @@ class Cdm:
     @property
     def stg_person(self) -> DataFrame:
         if self._stg_person is None:
-            self._stg_person = self._cut(stg_person(self.raw["patients"],
-                                                    self.rows_per_bucket))
+            self._stg_person = self._cut(stg_person(self.raw["patients"]))
         return self._stg_person
 
     def _cut(self, df: DataFrame) -> DataFrame:
@@ -311,8 +299,7 @@ class Cdm:
     @property
     def stg_visit(self) -> DataFrame:
         if self._stg_visit is None:
-            self._stg_visit = self._cut(stg_visit(self.raw["encounters"], self.stg_person,
-                                                  self.rows_per_bucket))
+            self._stg_visit = self._cut(stg_visit(self.raw["encounters"], self.stg_person))
         return self._stg_visit
 
     def table(self, name: str) -> DataFrame:
@@ -324,7 +311,7 @@ class Cdm:
         return self.table(name)
 
     def _build(self, name: str) -> DataFrame:
-        r, rpb = self.raw, self.rows_per_bucket
+        r = self.raw
         if name == "person":
             return person(self.stg_person)
         if name == "death":
@@ -332,15 +319,15 @@ class Cdm:
         if name == "visit_occurrence":
             return visit_occurrence(self.stg_visit)
         if name == "observation_period":
-            return observation_period(self.stg_visit, rpb)
+            return observation_period(self.stg_visit)
         if name == "condition_occurrence":
-            return condition_occurrence(r["conditions"], self.stg_person, self.stg_visit, rpb)
+            return condition_occurrence(r["conditions"], self.stg_person, self.stg_visit)
         if name == "drug_exposure":
-            return drug_exposure(r["medications"], self.stg_person, self.stg_visit, rpb)
+            return drug_exposure(r["medications"], self.stg_person, self.stg_visit)
         if name == "procedure_occurrence":
-            return procedure_occurrence(r["procedures"], self.stg_person, self.stg_visit, rpb)
+            return procedure_occurrence(r["procedures"], self.stg_person, self.stg_visit)
         if name == "measurement":
-            return measurement(r["observations"], self.stg_person, self.stg_visit, rpb)
+            return measurement(r["observations"], self.stg_person, self.stg_visit)
         if name == "observation":
-            return observation(r["observations"], self.stg_person, self.stg_visit, rpb)
+            return observation(r["observations"], self.stg_person, self.stg_visit)
         raise KeyError(name)

@@ -1,123 +1,47 @@
 """Dense surrogate keys: number every row of a table 1..N.
 
 A global ``row_number()`` window moves the whole table into one task, and
-``monotonically_increasing_id`` is unique but not dense.  Instead each row gets a
-bucket, the buckets are counted (a map-side combined aggregate with at most one
-row per bucket), the running offsets of the buckets are broadcast, and rows are
-ranked inside their bucket.  Only bucket counts and a bounded sample of keys
-ever reach the driver.
-
-* Ordered numbering buckets rows by boundaries sampled once from the data and
-  frozen as literals, so the bucket of a row is a deterministic function of its
-  values: the count pass and the numbering pass agree, retries and re-runs give
-  the same ids, and the result does not depend on how the input is partitioned.
-  Boundaries are full sort tuples (with an optional row-identity tie-break), so a
-  hot key that holds a large share of the rows is spread over many buckets.
-* Unordered numbering buckets rows by a hash of a row identity, which spreads
-  repeated rows and hot keys evenly.
+``monotonically_increasing_id`` is unique but not dense.  Instead the rows are
+sorted by range and written once; a row's number is the rows in the files before
+its own plus its place in the file.  Range sorting by the whole key spreads a
+frequent first key over many files, and the stored table keeps the numbers the
+same however often it is read and whatever executors are lost meanwhile.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-ROWS_PER_BUCKET = 1 << 21
-MAX_ORDERED_BUCKETS = 2048
-HASH_BUCKETS = 1 << 14
-SAMPLES_PER_BUCKET = 40
-
-_BUCKET = "_key_bucket"
-_OFFSET = "_key_offset"
-
-
-def _sort_tuple(df: DataFrame, cols: Sequence[str]) -> Column:
-    """A struct whose natural ordering is ascending with NULLs last."""
-    fields = []
-    for i, c in enumerate(cols):
-        fields.append(F.col(c).isNull().alias(f"n{i}"))
-        fields.append(F.col(c).alias(f"v{i}"))
-    return F.struct(*fields)
-
-
-def _literal_tuple(row, cols: Sequence[str], types: Sequence[T.DataType]) -> Column:
-    fields = []
-    for i, (c, t) in enumerate(zip(cols, types)):
-        value = row[c]
-        fields.append(F.lit(value is None).alias(f"n{i}"))
-        fields.append(F.lit(value).cast(t).alias(f"v{i}"))
-    return F.struct(*fields)
 
-
-def _search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Bucket index in [lo, hi] by binary search; bucket b starts at bounds[b-1]."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(key < bounds[mid - 1], _search(key, bounds, lo, mid - 1)).otherwise(
-        _search(key, bounds, mid, hi))
-
-
-def _ordered_buckets(df: DataFrame, keys: Sequence[str], rows_per_bucket: int,
-                     max_buckets: int) -> Column:
-    n = df.count()
-    n_buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
-    if n_buckets == 1:
-        return F.lit(0)
-    fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / n)
-    sample = (df.select(*keys).sample(False, fraction, seed=7)
-              .orderBy(*[F.asc_nulls_last(k) for k in keys]).collect())
-    if not sample:
-        return F.lit(0)
-    types = [df.schema[k].dataType for k in keys]
-    picks = []
-    for b in range(1, n_buckets):
-        row = sample[min(len(sample) - 1, (b * len(sample)) // n_buckets)]
-        if not picks or tuple(row) != tuple(picks[-1]):
-            picks.append(row)
-    bounds = [_literal_tuple(r, keys, types) for r in picks]
-    return _search(_sort_tuple(df, keys), bounds, 0, len(bounds))
+from ..sources import storage
 
 
 def with_dense_id(df: DataFrame, id_col: str, order: Sequence[str] | None = None,
-                  tiebreak: Sequence[str] = (), rows_per_bucket: int = ROWS_PER_BUCKET,
-                  max_buckets: int | None = None) -> DataFrame:
+                  tiebreak: Sequence[str] = ()) -> DataFrame:
     """Add ``id_col`` holding each row's 1-based position.
 
-    ``order`` lists columns sorted ascending, text by code point, NULLs last.
-    ``tiebreak`` columns (a row identity, for instance) follow the order: they
-    split hot groups of equal keys over buckets and make the numbering of
-    interchangeable rows reproducible.  With no ``order`` the ids are a
-    permutation of 1..N fixed by the tie-break columns (or by all columns).
-    The output keeps every input column and row.
+    ``order`` lists columns sorted ascending, text by code point, NULLs last;
+    ``tiebreak`` columns follow it and split groups of equal keys.  Without
+    ``order`` rows are numbered as they lie.  Every input column and row is kept.
     """
-    tiebreak = [c for c in tiebreak if c in df.columns]
-    if order:
-        keys = list(order) + [c for c in tiebreak if c not in order]
-        bucket = _ordered_buckets(df, keys, rows_per_bucket,
-                                  max_buckets or MAX_ORDERED_BUCKETS)
-        sort_cols = [F.asc_nulls_last(k) for k in keys]
-    else:
-        identity = list(tiebreak) or list(df.columns)
-        n_buckets = max_buckets or HASH_BUCKETS
-        bucket = F.pmod(F.xxhash64(*identity), F.lit(n_buckets))
-        sort_cols = [F.asc_nulls_last(k) for k in identity]
-
-    keyed = df.withColumn(_BUCKET, bucket.cast("int"))
-    counts = sorted(tuple(r) for r in keyed.groupBy(_BUCKET).count().collect())
-    offsets, running = [], 0
-    for b, n in counts:
-        offsets.append((b, running))
-        running += n
     spark = df.sparkSession
-    offset_df = spark.createDataFrame(
-        offsets, T.StructType([T.StructField(_BUCKET, T.IntegerType()),
-                               T.StructField(_OFFSET, T.LongType())]))
-    window = Window.partitionBy(_BUCKET).orderBy(*sort_cols)
-    return (keyed.join(F.broadcast(offset_df), _BUCKET)
-            .withColumn(id_col, (F.col(_OFFSET) + F.row_number().over(window)).cast("long"))
-            .drop(_BUCKET, _OFFSET))
+    path = storage.new_generation(f"{storage.work_dir(spark)}/numbered")
+    placed = df
+    if order:
+        keys = [F.asc_nulls_last(k) for k in dict.fromkeys([*order, *tiebreak]) if k in df.columns]
+        placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed.write.option("maxRecordsPerFile", 0).parquet(path)
+
+    rows = (spark.read.schema(df.schema).parquet(path)
+            .select("*", F.col("_metadata.file_name").alias("_file"),
+                    F.col("_metadata.row_index").alias("_place")))
+    # One row per file; a file's name carries the number of the task that wrote it.
+    task = F.regexp_extract("_file", r"part-(\d+)", 1).cast("long")
+    before = Window.orderBy(task, "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    return (rows.join(F.broadcast(files), "_file")
+            .withColumn(id_col, F.col("_before") + F.col("_place") + 1)
+            .select(*df.columns, id_col))

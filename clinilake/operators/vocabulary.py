@@ -125,7 +125,8 @@ def unmapped_codes(domains: dict[str, DataFrame],
 def write_review_csv(codes: DataFrame, out_dir: str) -> None:
     """Write the unmapped-code list as one headed CSV file for the mapping service."""
     (codes.orderBy("domain", "source_code").coalesce(1).write.mode("errorifexists")
-     .options(header="true", quote='"', escape='"').csv(out_dir))
+     .options(header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false",
+              ignoreTrailingWhiteSpace="false").csv(out_dir))
 
 
 def unmapped_code_frequency(domains: dict[str, DataFrame]) -> DataFrame:

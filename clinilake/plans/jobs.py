@@ -374,7 +374,7 @@ def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = vocabulary.unmapped_codes(_domains(spark, data_dir))
     out = storage.new_generation(f"{storage.work_dir(spark)}/vocabulary/unmapped_codes")
     vocabulary.write_review_csv(codes, out)
-    return spark.read.options(header="true").schema(codes.schema).csv(out)
+    return codes
 
 
 def apply_concept_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,15 +511,3 @@ def cohort_fhir_export(spark: SparkSession, data_dir: str,
     write_bundles(bundles, out)
     return spark.read.parquet(f"{out}/bundles").select("bundle_id", "n_patients",
                                                        "n_entries", "json")
-
-
-def fhir_push(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the default export's bundles to the session's outbox folder (a file
-    drop standing in for a FHIR endpoint) and return the receipts."""
-    from ..sources.fhir_sink import OutboxTransport, push_bundles
-    _, chosen, resources = _export(spark, data_dir)
-    bundles, _ = fhir.export_bundles(resources, chosen)
-    root = f"{storage.work_dir(spark)}/fhir-push/{storage.input_signature(spark, [data_dir])}"
-    return push_bundles(bundles, OutboxTransport(f"{root}/outbox"), f"{root}/receipts")
-
-

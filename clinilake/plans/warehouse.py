@@ -14,10 +14,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cdm as cdm_ops
-from ..operators.keys import ROWS_PER_BUCKET
 from ..sources import storage
 from ..sources.tables import CDM_SOURCES, read_parquet_table, read_raw_tables, table_path
 
+#: Raise it when a build would store other tables or values than before.
+BUILD_VERSION = "2"
 STAGING_TABLES = ("stg_person", "stg_visit")
 
 
@@ -26,17 +27,16 @@ def store(df: DataFrame, path: str, sort_by: str | None = "person_id") -> None:
     writer.write.mode("errorifexists").parquet(path)
 
 
-def build_into(spark: SparkSession, raw: dict[str, DataFrame], generation: str,
-               rows_per_bucket: int = ROWS_PER_BUCKET, parallel_tables: int = 4
+def build_into(spark: SparkSession, raw: dict[str, DataFrame], generation: str, parallel_tables: int = 4
                ) -> list[tuple[str, int]]:
     """Store staging and the nine CDM tables under ``generation``; (table, rows)."""
-    staged = cdm_ops.Cdm(raw, rows_per_bucket)
+    staged = cdm_ops.Cdm(raw)
     store(staged.stg_person, f"{generation}/staging/stg_person")
     sp = spark.read.parquet(f"{generation}/staging/stg_person")
-    store(cdm_ops.stg_visit(raw["encounters"], sp, rows_per_bucket),
+    store(cdm_ops.stg_visit(raw["encounters"], sp),
           f"{generation}/staging/stg_visit")
     sv = spark.read.parquet(f"{generation}/staging/stg_visit")
-    marts = cdm_ops.Cdm(raw, rows_per_bucket, stg_person_df=sp, stg_visit_df=sv)
+    marts = cdm_ops.Cdm(raw, stg_person_df=sp, stg_visit_df=sv)
 
     def build_one(name: str) -> tuple[str, int]:
         path = f"{generation}/omop/{name}"
@@ -59,12 +59,11 @@ def open_generation(spark: SparkSession, generation: str) -> dict[str, DataFrame
     return tables
 
 
-def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], warehouse_dir: str,
-                    rows_per_bucket: int = ROWS_PER_BUCKET, note: str = ""
+def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], warehouse_dir: str, note: str = ""
                     ) -> tuple[str, list[tuple[str, int]]]:
     """Build a new committed generation of the warehouse; (generation, counts)."""
     generation = storage.new_generation(warehouse_dir)
-    counts = build_into(spark, raw, generation, rows_per_bucket)
+    counts = build_into(spark, raw, generation)
     storage.commit(spark, generation, note)
     return generation, counts
 
@@ -76,26 +75,12 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFra
     return open_generation(spark, generation)
 
 
-def build_code_digest() -> str:
-    """A digest of the code that decides what a build stores, so a warehouse
-    built by another version of the build is never mistaken for a current one."""
-    import hashlib
-    from pathlib import Path
-    package = Path(__file__).resolve().parent.parent
-    digest = hashlib.sha256()
-    for rel in ("operators/cdm.py", "operators/keys.py", "plans/warehouse.py",
-                "sources/tables.py", "functions/concepts.py", "functions/dates.py",
-                "functions/numbers.py"):
-        digest.update((package / rel).read_bytes())
-    return digest.hexdigest()[:16]
-
-
 def warehouse_for(spark: SparkSession, data_dir: str) -> str:
     """The warehouse folder that belongs to one folder of raw tables and to this
     version of the build."""
     paths = [table_path(data_dir, n) for n in CDM_SOURCES]
     signature = storage.input_signature(spark, paths)
-    return f"{storage.work_dir(spark)}/warehouse/{signature}-{build_code_digest()}"
+    return f"{storage.work_dir(spark)}/warehouse/{signature}-{BUILD_VERSION}"
 
 
 def stored_cdm(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -90,14 +90,8 @@ def work_dir(spark: SparkSession) -> str:
     root = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session: a private temporary folder is as shared as it gets.
-        import tempfile
-        root = tempfile.mkdtemp(prefix="clinilake-")
-        spark.conf.set(WORK_DIR_CONF, root)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir (or clinilake.work.dir) to a shared "
-                           "folder for stored tables")
+        root = spark.conf.get("spark.sql.warehouse.dir")  # shared as well, and always set
     return root.rstrip("/") + "/clinilake"
 
 

@@ -11,7 +11,7 @@ from .fixtures import raw_tables
 
 @pytest.fixture(scope="module")
 def cdm(spark):
-    return Cdm(raw_tables(spark), rows_per_bucket=2)
+    return Cdm(raw_tables(spark))
 
 
 def test_stg_person_keys_by_text_and_maps_concepts(cdm):

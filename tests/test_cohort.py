@@ -11,7 +11,7 @@ from .fixtures import raw_tables
 @pytest.fixture(scope="module")
 def ctx(spark):
     raw = raw_tables(spark)
-    cdm = Cdm(raw, rows_per_bucket=3)
+    cdm = Cdm(raw)
     labels = cohort.code_labels(raw["conditions"], raw["observations"])
     return cdm, labels
 

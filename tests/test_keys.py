@@ -1,55 +1,38 @@
+import pytest
 from pyspark.sql import functions as F
 
 from clinilake.operators.keys import with_dense_id
 
 
-def _rows(spark, n, hot_share=0.0):
-    data = []
-    for i in range(n):
-        key = "hot" if i < n * hot_share else f"k{(i * 7919) % n}"
-        data.append((key, i % 5, None if i % 11 == 0 else f"v{i % 3}"))
-    return spark.createDataFrame(data, "k string, d int, v string")
+def rows_with_a_hot_key(spark, n, parts):
+    """A third of the rows share one key; every eleventh value is NULL."""
+    data = [("hot" if i % 3 == 0 else f"k{i * 7919 % n}", i % 5, None if i % 11 == 0 else f"v{i % 3}") for i in range(n)]
+    return spark.createDataFrame(data, "k string, d int, v string").repartition(parts)
 
 
-def _check_dense(df, col, n):
-    ids = sorted(r[0] for r in df.select(col).collect())
-    assert ids == list(range(1, n + 1))
+@pytest.mark.parametrize("parts", [1, 7])
+def test_ordered_ids_equal_one_global_ranking(spark, parts):
+    df = rows_with_a_hot_key(spark, 600, parts)
+    got = with_dense_id(df, "rid", order=["k", "d", "v"]).orderBy("rid").collect()
+    assert [r.rid for r in got] == list(range(1, 601))
+    keys = [(r.k, r.d, r.v is None, r.v or "") for r in got]
+    assert keys == sorted(keys)
 
 
-def test_ordered_ids_equal_global_rank_under_any_partitioning(spark):
-    base = _rows(spark, 600, hot_share=0.34)
-    expected = sorted(((r.k, r.d, r.v is None, r.v or "") for r in base.collect()))
-    for parts in (1, 7):
-        for rows_per_bucket in (10_000, 37):
-            df = base.repartition(parts)
-            out = with_dense_id(df, "rid", order=["k", "d", "v"],
-                                rows_per_bucket=rows_per_bucket)
-            _check_dense(out, "rid", 600)
-            got = [(r.k, r.d, r.v is None, r.v or "") for r in out.orderBy("rid").collect()]
-            assert got == expected
+def test_text_order_is_by_code_point_and_nulls_are_last(spark):
+    df = spark.createDataFrame([("9",), (None,), ("10",), ("b",), ("B",), ("é",), (None,)], "k string")
+    got = with_dense_id(df, "rid", order=["k"]).orderBy("rid").collect()
+    assert [r.k for r in got] == ["10", "9", "B", "b", "é", None, None]
 
 
-def test_text_order_is_by_code_point(spark):
-    df = spark.createDataFrame([("9",), ("10",), ("b",), ("B",), ("é",)], "k string")
-    out = with_dense_id(df, "rid", order=["k"], rows_per_bucket=2)
-    assert [r.k for r in out.orderBy("rid").collect()] == ["10", "9", "B", "b", "é"]
-
-
-def test_unordered_ids_are_a_permutation(spark):
-    df = _rows(spark, 500, hot_share=0.5).union(_rows(spark, 500))
-    out = with_dense_id(df, "rid", max_buckets=16)
-    _check_dense(out, "rid", 1000)
-    assert out.count() == 1000
+def test_ids_stay_the_same_when_read_again(spark):
+    copies = rows_with_a_hot_key(spark, 300, 3).withColumn("u", F.rand())
+    numbered = with_dense_id(copies.unionByName(copies), "rid")
+    assert sorted(r.rid for r in numbered.collect()) == list(range(1, 601))
+    assert numbered.orderBy("rid").collect() == numbered.orderBy("rid").collect()
 
 
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k string")
     assert with_dense_id(df, "rid", order=["k"]).count() == 0
     assert with_dense_id(df, "rid").count() == 0
-
-
-def test_nulls_sort_last(spark):
-    df = spark.createDataFrame([(None,), ("a",), (None,), ("c",)], "k string")
-    out = with_dense_id(df, "rid", order=["k"], rows_per_bucket=1)
-    assert [r.k for r in out.orderBy("rid").collect()] == ["a", "c", None, None]
-    assert out.agg(F.max("rid")).first()[0] == 4

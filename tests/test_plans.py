@@ -16,17 +16,16 @@ def _plan(df) -> str:
 
 def test_measurement_plan_stays_in_the_jvm_and_prunes(spark):
     raw = read_raw_tables(spark, os.path.join(data_root(), "sf0.001"))
-    built = cdm_ops.Cdm(raw, rows_per_bucket=50)
+    built = cdm_ops.Cdm(raw)
     plan = _plan(built["measurement"])
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "BatchEvalPython" not in plan
-    # The observations scan reads only the columns the build needs.
-    scan = [line for line in plan.splitlines() if "observations.parquet" in line]
+    # The stored, numbered rows hold only the columns the build needs.
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scan and all("category" not in line for line in scan)
-    # The fact table is numbered within buckets.  Only inputs of at most
-    # rows_per_bucket rows (here the 22 patients) are numbered in one bucket.
+    # Rows are numbered by their place in a file; only counts per file meet in a window.
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert any("windowspecdefinition(_key_bucket" in line for line in windows)
+    assert windows and all("_rows" in line for line in windows)
 
 
 def test_cohort_filter_reaches_the_scan(spark):

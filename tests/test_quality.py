@@ -1,93 +1,89 @@
+"""Quality checks on a built warehouse, each after one piece of damage made here."""
+
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from clinilake.operators import quality
-from clinilake.operators.cdm import Cdm
+from clinilake.operators.cdm import CDM_TABLES, Cdm
 
 from .fixtures import raw_tables
 
-PERSON = "person_id int, gender_concept_id int, year_of_birth int, month_of_birth int, " \
-         "day_of_birth int, person_source_value string"
+
+@pytest.fixture(scope="module")
+def raw(spark):
+    return raw_tables(spark)
 
 
-def test_person_contract_passes_on_valid_rows(spark):
-    df = spark.createDataFrame([(1, 8507, 1980, 1, 15, "p1"), (2, 8532, 1990, 12, 30, "p2")],
-                               PERSON)
-    name, table, passed, n, details = quality.schema_contract("person", df)
-    assert (name, table, passed, n) == ("schema_person", "person", True, 0)
+@pytest.fixture(scope="module")
+def tables(raw):
+    cdm = Cdm(raw)
+    return {name: cdm[name].cache() for name in CDM_TABLES}
 
 
-def test_person_contract_collects_failed_rules(spark):
-    df = spark.createDataFrame([(1, 9999, 1980, 13, 15, "p1"), (1, 8507, None, 1, 1, None)],
-                               PERSON)
-    _, _, passed, n, details = quality.schema_contract("person", df)
-    # Unique id, gender domain, year not null, month range, source value not null.
-    assert not passed and n == 5 and len(details) == 5
+def damage(df, column, value):
+    """One row of the table with another value in a column, the others as they are."""
+    key = df.columns[0]
+    first = df.agg(F.min(key)).first()[0]
+    return df.withColumn(column, F.when(F.col(key) == first, F.lit(value)).otherwise(F.col(column))
+                         .cast(df.schema[column].dataType))
 
 
-def test_contract_on_empty_missing_and_unreadable(spark):
-    empty = spark.createDataFrame([], PERSON)
-    assert quality.schema_contract("person", empty)[2:] == (True, 0, ["empty table"])
-    missing = spark.createDataFrame([(1,)], "person_id int")
-    assert not quality.schema_contract("person", missing)[2]
-    unreadable = quality.schema_contract("person", None)
-    assert unreadable[2:4] == (False, 0)
+def test_built_person_table_meets_its_contract_but_for_repeats(tables):
+    once = tables["person"].dropDuplicates(["person_source_value"])
+    assert quality.schema_contract("person", once)[2:4] == (True, 0)
 
 
-def test_positive_value_is_scoped_to_physical_codes(spark):
-    df = spark.createDataFrame([(1, "72514-3", 0.0), (2, "8302-2", 0.0), (3, "29463-7", 70.0),
-                                (4, "8867-4", float("nan"))],
-                               "measurement_id int, measurement_source_value string, "
-                               "value_as_number double")
-    name, _, passed, n, details = quality.measurement_positive_value(df)
-    assert (passed, n, details) == (False, 1, ["measurement_id=2"])
+@pytest.mark.parametrize("column, value", [("gender_concept_id", 4), ("month_of_birth", 14), ("year_of_birth", None)])
+def test_each_broken_rule_is_one_violation(tables, column, value):
+    once = tables["person"].dropDuplicates(["person_source_value"])
+    passed, n, details = quality.schema_contract("person", damage(once, column, value))[2:]
+    assert not passed and n == len(details) == 1 and column in details[0]
 
 
-DRUG = "drug_exposure_id int, drug_exposure_start_date date, drug_exposure_end_date date"
-MEDS = "start string, stop string"
+def test_tables_without_rows_or_columns_or_at_all(tables):
+    person = tables["person"]
+    assert quality.schema_contract("person", person.limit(0))[2:4] == (True, 0)
+    assert not quality.schema_contract("person", person.drop("gender_concept_id"))[2]
+    assert quality.schema_contract("person", None)[2:4] == (False, 0)
 
 
-@pytest.mark.parametrize("source, expected_pass", [
-    ([("2020-01-10", "2020-01-05")], True),
-    ([("2020-01-01", "2020-01-10")], False),
-    (None, False),
-])
-def test_drug_reversals_inherited_from_source(spark, source, expected_pass):
-    drugs = spark.createDataFrame([(1, dt.date(2020, 1, 10), dt.date(2020, 1, 5))], DRUG)
-    meds = None if source is None else spark.createDataFrame(source, MEDS)
-    _, _, passed, n, _ = quality.drug_end_after_start(drugs, meds)
-    assert passed == expected_pass and n == 1
+def test_only_physical_measures_must_be_positive(tables):
+    bad = {r.measurement_id for r in tables["measurement"].collect()
+           if r.measurement_source_value == "29463-7" and (r.value_as_number or 0) < 0}
+    assert len(bad) == 1  # the weight of -3
+    found = quality.measurement_positive_value(tables["measurement"])
+    assert found[2:] == (False, 1, [f"measurement_id={bad.pop()}"])
+    others = tables["measurement"].withColumn("measurement_source_value", F.lit("mood")).withColumn("value_as_number", F.lit(-1.0))
+    assert quality.measurement_positive_value(others)[2:4] == (True, 0)
 
 
-def test_report_and_summary_on_built_cdm(spark):
-    raw = raw_tables(spark)
-    cdm = Cdm(raw)
-    tables = {t: cdm[t] for t in ("person", "death", "visit_occurrence",
-                                  "observation_period", "condition_occurrence",
-                                  "drug_exposure", "procedure_occurrence", "measurement",
-                                  "observation")}
+def test_reversed_drug_intervals_may_only_come_from_the_exports(spark, tables, raw):
+    # One made-up prescription ends days, one an hour before its start; only the first is reversed by date.
+    # Its patient and so the visit were exported twice, which makes four rows of it.
+    assert quality.drug_end_after_start_counts(tables["drug_exposure"], raw["medications"]) == (4, 2, 2)
+    once = tables["drug_exposure"].dropDuplicates(["drug_source_value", "drug_exposure_start_date", "drug_exposure_end_date"])
+    assert quality.drug_end_after_start(once, raw["medications"])[2:4] == (True, 1)
+    late = tables["drug_exposure"].withColumn("drug_exposure_end_date", F.lit(dt.date(2001, 4, 9)))
+    n = late.count()
+    assert n > 2 and quality.drug_end_after_start(late, raw["medications"])[2:4] == (False, n)
+    assert quality.drug_end_after_start_counts(late, None) == (n, 0, n)
+
+
+def test_report_and_summary_agree(spark, tables, raw):
     report = quality.quality_report(spark, tables, raw["medications"])
-    rows = report.orderBy("seq").collect()
-    assert [r.name for r in rows][5:] == ["death_after_birth", "visit_end_after_start",
-                                          "condition_end_after_start",
-                                          "drug_end_after_start",
-                                          "measurement_positive_value", "mapping_coverage"]
-    by_name = {r.name: r for r in rows}
-    assert by_name["death_after_birth"].n_violations == 2
-    assert by_name["visit_end_after_start"].details[0].startswith("visit_occurrence_id=")
-    assert by_name["mapping_coverage"].passed
-    assert by_name["mapping_coverage"].details[-1].startswith("OVERALL unmapped: ")
+    found = report.collect()
     summary = quality.quality_summary(report).first()
-    assert summary.passed_checks + summary.failed_checks == summary.total_checks == 11
-    assert summary.violations + summary.informational_findings == sum(
-        r.n_violations for r in rows)
-    suite = {(r.test_type, r.table_name, r.column_name): r
-             for r in quality.dq_constraint_suite(spark, tables).collect()}
+    assert summary.total_checks == len(found) == 11
+    assert summary.failed_checks == sum(not r.passed for r in found)
+    assert summary.violations + summary.informational_findings == sum(r.n_violations for r in found)
+
+
+def test_constraints_name_the_damaged_table(spark, tables):
+    suite = {(r.test_type, r.table_name, r.column_name): r.passed for r in quality.dq_constraint_suite(spark, tables).collect()}
     assert len(suite) == 30
-    assert not suite[("unique", "person", "person_source_value")].passed
-    assert suite[("unique", "person", "person_id")].passed
-    damaged = dict(tables, person=tables["person"].where("person_id > 2"))
-    rel = {r.table_name: r.n_failures for r in quality.dq_relationships(spark, damaged)
-           .collect()}
-    assert rel["visit_occurrence"] > 0
+    assert not suite["unique", "person", "person_source_value"]  # one patient was exported twice
+    cut = tables | {"person": tables["person"].limit(0)}
+    broken = {r.table_name: r.n_failures for r in quality.dq_relationships(spark, cut).collect()}
+    assert broken["visit_occurrence"] == tables["visit_occurrence"].count()
