@@ -19,7 +19,8 @@ from ..operators import cohort, fhir, profiling, quality, vocabulary
 from ..operators.keys import with_dense_id
 from ..sources import storage
 from ..sources.stcm import stcm_invalid_rows, stcm_typed
-from ..sources.tables import CDM_SOURCES, read_raw, read_raw_tables
+from ..sources.tables import CDM_SOURCES, opened, read_raw, read_raw_tables, table_path
+from .mapping import apply_and_store, mapped_cdm, mapped_root
 from .warehouse import build_warehouse, stored_cdm
 
 DEFAULT_CONDITION_TERM = "neoplasm"
@@ -149,7 +150,7 @@ def total_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _condition_inputs(spark: SparkSession, data_dir: str):
     cdm = stored_cdm(spark, data_dir)
-    return cdm, cohort.labels_of(_labels(spark, data_dir), "conditions")
+    return cdm, cohort.labels_of(cdm["code_labels"], "conditions")
 
 
 def condition_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +195,7 @@ def condition_prevalence_by_gender(spark: SparkSession, data_dir: str) -> DataFr
 def measurement_summary(spark: SparkSession, data_dir: str,
                         term: str = DEFAULT_MEASUREMENT_TERM) -> DataFrame:
     cdm = stored_cdm(spark, data_dir)
-    labels = cohort.labels_of(_labels(spark, data_dir), "observations")
+    labels = cohort.labels_of(cdm["code_labels"], "observations")
     return cohort.measurement_summary(cdm["measurement"], labels, term)
 
 
@@ -203,7 +204,7 @@ def cohort_measurement_summary(spark: SparkSession, data_dir: str,
                                measurement_term: str = DEFAULT_COHORT_MEASUREMENT_TERM
                                ) -> DataFrame:
     cdm = stored_cdm(spark, data_dir)
-    labels = _labels(spark, data_dir)
+    labels = cdm["code_labels"]
     return cohort.cohort_measurement_summary(
         cdm["condition_occurrence"], cohort.labels_of(labels, "conditions"),
         cdm["measurement"], cohort.labels_of(labels, "observations"),
@@ -212,7 +213,7 @@ def cohort_measurement_summary(spark: SparkSession, data_dir: str,
 
 def measurement_summary_all_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     cdm = stored_cdm(spark, data_dir)
-    labels = cohort.labels_of(_labels(spark, data_dir), "observations")
+    labels = cohort.labels_of(cdm["code_labels"], "observations")
     return cohort.measurement_summary_all_labels(cdm["measurement"], labels)
 
 
@@ -220,33 +221,38 @@ def cohort_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.requests import answer_requests
     cdm = stored_cdm(spark, data_dir)
     requests = read_raw(spark, data_dir, "cohort_requests", identity=False)
-    return answer_requests(requests, cdm, _labels(spark, data_dir))
+    return answer_requests(requests, cdm, cdm["code_labels"])
 
 
 # -------------------------------------------------------------------- quality
 
 def _quality_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return stored_cdm(spark, data_dir)
+    """The stored tables that can be opened; checks report the others."""
+    return stored_cdm(spark, data_dir, skip_unreadable=True)
+
+
+def _medications(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    return opened(spark, table_path(data_dir, "medications"))
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_not_null(spark, _quality_tables(spark, data_dir))
+    return quality.dq_not_null(spark, stored_cdm(spark, data_dir))
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_unique(spark, _quality_tables(spark, data_dir))
+    return quality.dq_unique(spark, stored_cdm(spark, data_dir))
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_accepted_values(spark, _quality_tables(spark, data_dir))
+    return quality.dq_accepted_values(spark, stored_cdm(spark, data_dir))
 
 
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_relationships(spark, _quality_tables(spark, data_dir))
+    return quality.dq_relationships(spark, stored_cdm(spark, data_dir))
 
 
 def dq_constraint_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_constraint_suite(spark, _quality_tables(spark, data_dir))
+    return quality.dq_constraint_suite(spark, stored_cdm(spark, data_dir))
 
 
 def dq_schema_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,33 +264,32 @@ def _one_check(spark: SparkSession, row: tuple) -> DataFrame:
 
 
 def dq_death_after_birth(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _quality_tables(spark, data_dir)
+    t = stored_cdm(spark, data_dir)
     return _one_check(spark, quality.death_after_birth(t["person"], t["death"]))
 
 
 def dq_visit_end_after_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _quality_tables(spark, data_dir)
+    t = stored_cdm(spark, data_dir)
     return _one_check(spark, quality.visit_end_after_start(t["visit_occurrence"]))
 
 
 def dq_condition_end_after_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _quality_tables(spark, data_dir)
+    t = stored_cdm(spark, data_dir)
     return _one_check(spark, quality.condition_end_after_start(t["condition_occurrence"]))
 
 
 def dq_drug_end_after_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _quality_tables(spark, data_dir)
-    meds = read_raw(spark, data_dir, "medications", identity=False)
-    n_out, n_source, introduced = quality.drug_end_after_start_counts(t["drug_exposure"], meds)
-    name, table, passed, n, details = quality.drug_end_after_start(t["drug_exposure"], meds)
+    t = stored_cdm(spark, data_dir)
+    counts = quality.drug_end_after_start_counts(t["drug_exposure"], _medications(spark, data_dir))
+    name, table, passed, n, details = quality.drug_intervals_verdict(*counts)
     return spark.createDataFrame(
-        [(name, table, passed, n, n_source, introduced, details)],
+        [(name, table, passed, n, *counts[1:], details)],
         "name string, table_name string, passed boolean, n_violations bigint, "
         "n_source bigint, n_introduced bigint, details array<string>")
 
 
 def dq_measurement_positive_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _quality_tables(spark, data_dir)
+    t = stored_cdm(spark, data_dir)
     return _one_check(spark, quality.measurement_positive_value(t["measurement"]))
 
 
@@ -295,9 +300,7 @@ def dq_mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven checks in order; the JSON document of the report is written to
     ``quality/report-*.json`` under the work folder."""
-    t = _quality_tables(spark, data_dir)
-    meds = read_raw(spark, data_dir, "medications", identity=False)
-    report = quality.quality_report(spark, t, meds)
+    report = quality.quality_report(spark, _quality_tables(spark, data_dir), _medications(spark, data_dir))
     out = storage.new_generation(f"{storage.work_dir(spark)}/quality")
     storage.write_marker(spark, f"{out}/report.json", quality.report_json(report))
     return report
@@ -343,8 +346,8 @@ def measurement_unparsed_values(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ----------------------------------------------------------------- vocabulary
 
-def _domains(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    cdm = stored_cdm(spark, data_dir)
+def _domains(spark: SparkSession, data_dir: str, mapped: bool = False) -> dict[str, DataFrame]:
+    cdm = (mapped_cdm if mapped else stored_cdm)(spark, data_dir)
     return {t: cdm[t] for t in vocabulary.DOMAIN_NAMES}
 
 
@@ -369,9 +372,9 @@ def stcm_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{generation}/quarantine")
 
 
-def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_codes(spark: SparkSession, data_dir: str, mapped: bool = False) -> DataFrame:
     """Unmapped codes per domain, also written as one headed CSV for review."""
-    codes = vocabulary.unmapped_codes(_domains(spark, data_dir))
+    codes = vocabulary.unmapped_codes(_domains(spark, data_dir, mapped))
     out = storage.new_generation(f"{storage.work_dir(spark)}/vocabulary/unmapped_codes")
     vocabulary.write_review_csv(codes, out)
     return codes
@@ -388,8 +391,8 @@ def concept_map_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 _stcm(spark, data_dir))
 
 
-def concept_map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vocabulary.concept_map_coverage(_domains(spark, data_dir))
+def concept_map_coverage(spark: SparkSession, data_dir: str, mapped: bool = False) -> DataFrame:
+    return vocabulary.concept_map_coverage(_domains(spark, data_dir, mapped))
 
 
 def concept_map_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,12 +423,11 @@ def concept_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concept_map_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the map to the five domain tables of the stored warehouse, store them in
-    a new mapped generation, and report updates and remaining unmapped share."""
-    from ..plans.mapping import apply_and_store
-    from .warehouse import warehouse_for
-    root = f"{warehouse_for(spark, data_dir)}-mapped/{storage.new_generation('run')[4:]}"
-    return apply_and_store(spark, stored_cdm(spark, data_dir), _stcm(spark, data_dir), root)
+    """Apply the map to the five domain tables as the last run left them, store them
+    anew, and report updates and remaining unmapped share.  Jobs that take ``mapped``
+    read the result."""
+    return apply_and_store(spark, stored_cdm(spark, data_dir), _stcm(spark, data_dir),
+                           mapped_root(spark, data_dir))
 
 
 # ----------------------------------------------------------------------- FHIR
@@ -466,20 +468,18 @@ def fhir_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fhir_bundle_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    checked = fhir.validated(_export(spark, data_dir)[2])
-    return fhir.bundle_entries(checked.where(F.col("valid")))
+    _, chosen, resources = _export(spark, data_dir)
+    return fhir.export_bundles(resources, chosen)[1]
 
 
 def fhir_transaction_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     _, chosen, resources = _export(spark, data_dir)
-    bundles, _ = fhir.export_bundles(resources, chosen, fail_on_invalid=False)
-    return bundles
+    return fhir.export_bundles(resources, chosen)[0]
 
 
 def fhir_resource_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     _, chosen, resources = _export(spark, data_dir)
-    _, entries = fhir.export_bundles(resources, chosen, fail_on_invalid=False)
-    return fhir.resource_counts(entries)
+    return fhir.resource_counts(fhir.export_bundles(resources, chosen)[1])
 
 
 def fhir_bundle_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cdm as cdm_ops
+from ..operators.cohort import code_labels
 from ..sources import storage
-from ..sources.tables import CDM_SOURCES, read_parquet_table, read_raw_tables, table_path
+from ..sources.tables import CDM_SOURCES, opened, read_raw_tables, table_path
 
 #: Raise it when a build would store other tables or values than before.
-BUILD_VERSION = "2"
+BUILD_VERSION = "3"
 STAGING_TABLES = ("stg_person", "stg_visit")
 
 
@@ -29,7 +30,7 @@ def store(df: DataFrame, path: str, sort_by: str | None = "person_id") -> None:
 
 def build_into(spark: SparkSession, raw: dict[str, DataFrame], generation: str, parallel_tables: int = 4
                ) -> list[tuple[str, int]]:
-    """Store staging and the nine CDM tables under ``generation``; (table, rows)."""
+    """Store staging, code labels and the nine CDM tables under ``generation``; (CDM table, rows)."""
     staged = cdm_ops.Cdm(raw)
     store(staged.stg_person, f"{generation}/staging/stg_person")
     sp = spark.read.parquet(f"{generation}/staging/stg_person")
@@ -47,16 +48,19 @@ def build_into(spark: SparkSession, raw: dict[str, DataFrame], generation: str,
     # jobs; submitting them together keeps the cluster busy while small tables
     # finish and large ones are still shuffling.
     with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        labels = pool.submit(store, code_labels(raw["conditions"], raw["observations"]), f"{generation}/staging/code_labels")
         counts = dict(pool.map(build_one, cdm_ops.CDM_TABLES))
+        labels.result()
     return [(name, counts[name]) for name in cdm_ops.CDM_TABLES]
 
 
-def open_generation(spark: SparkSession, generation: str) -> dict[str, DataFrame]:
-    tables = {name: spark.read.parquet(f"{generation}/omop/{name}")
-              for name in cdm_ops.CDM_TABLES}
-    for name in STAGING_TABLES:
-        tables[name] = spark.read.parquet(f"{generation}/staging/{name}")
-    return tables
+def open_generation(spark: SparkSession, generation: str, skip_unreadable: bool = False) -> dict[str, DataFrame]:
+    """Its tables by name; ``skip_unreadable`` leaves out those that cannot be opened."""
+    paths = {name: f"{generation}/omop/{name}" for name in cdm_ops.CDM_TABLES}
+    paths |= {name: f"{generation}/staging/{name}" for name in (*STAGING_TABLES, "code_labels")}
+    if skip_unreadable:
+        return {name: df for name, path in paths.items() if (df := opened(spark, path)) is not None}
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
 def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], warehouse_dir: str, note: str = ""
@@ -83,18 +87,15 @@ def warehouse_for(spark: SparkSession, data_dir: str) -> str:
     return f"{storage.work_dir(spark)}/warehouse/{signature}-{BUILD_VERSION}"
 
 
-def stored_cdm(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def stored_cdm(spark: SparkSession, data_dir: str, skip_unreadable: bool = False) -> dict[str, DataFrame]:
     """The CDM built from ``data_dir``, built and stored on first use.
 
     The warehouse folder is keyed by a fingerprint of the raw files, so a changed
-    input gets a fresh build and an unchanged one is never rebuilt."""
+    input gets a fresh build and an unchanged one is never rebuilt.  An export
+    without medications gives an empty drug_exposure."""
     root = warehouse_for(spark, data_dir)
     generation = storage.current_generation(spark, root)
     if generation is None:
-        generation, _ = build_warehouse(spark, read_raw_tables(spark, data_dir), root,
+        generation, _ = build_warehouse(spark, read_raw_tables(spark, data_dir, optional=("medications",)), root,
                                         note=data_dir)
-    return open_generation(spark, generation)
-
-
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet_table(spark, path, identity=False)
+    return open_generation(spark, generation, skip_unreadable)

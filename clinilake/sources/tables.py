@@ -9,9 +9,17 @@ for spreading repeated rows.
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .storage import exists
+
+#: What Spark raises for a table that is absent or damaged.
+UNREADABLE = (PySparkException, Py4JJavaError)
 SOURCE_FILE = "_src_file"
 SOURCE_ROW = "_src_row"
 ROW_IDENTITY = (SOURCE_FILE, SOURCE_ROW)
@@ -33,8 +41,13 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def with_lower_names(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f"`{c}`").alias(c.lower()) for c in df.columns])
+def opened(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table; None, with a warning, if it is absent or damaged."""
+    try:
+        return spark.read.parquet(path)
+    except UNREADABLE as error:
+        logging.getLogger("clinilake.tables").warning("cannot open %s: %s", path, error)
+        return None
 
 
 def read_parquet_table(spark: SparkSession, path: str, identity: bool = True) -> DataFrame:
@@ -52,9 +65,16 @@ def read_raw(spark: SparkSession, folder: str, name: str, identity: bool = True)
     return read_parquet_table(spark, table_path(folder, name), identity)
 
 
-def read_raw_tables(spark: SparkSession, folder: str,
-                    names=CDM_SOURCES, identity: bool = True) -> dict[str, DataFrame]:
-    return {n: read_raw(spark, folder, n, identity) for n in names}
+def read_raw_tables(spark: SparkSession, folder: str, names=CDM_SOURCES, identity: bool = True,
+                    optional: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """The raw tables by name; one of ``optional`` that the folder lacks has no rows."""
+    def read(name: str) -> DataFrame:
+        if name in optional and not exists(spark, table_path(folder, name)):
+            columns = [f"{c} string" for c in CDM_SOURCE_COLUMNS[name]] + [f"{c} bigint" for c in ROW_IDENTITY if identity]
+            return spark.createDataFrame([], ", ".join(columns))
+        return read_raw(spark, folder, name, identity)
+
+    return {n: read(n) for n in names}
 
 
 def data_columns(df: DataFrame) -> list[str]:
