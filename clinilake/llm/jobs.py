@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinilake.llm import decontamination, language, packing, passages, quality_classifier, quality_rules, similar_documents, token_files, tokens, warc
+from clinilake.llm import (decontamination, language, lexical_search, packing, passages, quality_classifier, quality_rules, similar_documents,
+                           token_files, tokens, vector_clusters, warc)
 from clinilake.llm.store import new_folder
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -84,3 +85,13 @@ def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 100 bytes or more that occur earlier."""
     cut = passages.cut_repeats(table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their terms."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its cluster of eight and its distance to the centroid."""
+    return vector_clusters.cluster(table(spark, folder, "embeddings"))

@@ -75,10 +75,13 @@ def lower(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and per text the index of its first word (one more at the end)."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and per text the index of its first word (one more at the end).
+
+    ``letters`` tells for each byte whether it belongs to words.
+    """
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = IS_WORD[data]
+    inside[:-1] = letters[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     after = np.empty_like(inside)
