@@ -1,7 +1,7 @@
 """Keeps documents whose text looks more like a trusted target than like the raw corpus.
 
-Two multinomials over hashed byte n-grams are counted in one pass over all
-documents: of the trusted ones, and of the whole corpus.  A document's score is its
+Two multinomials over hashed byte n-grams are counted: of the whole corpus, and of all
+trusted documents.  A document's score is its
 log-likelihood ratio between them per n-gram, so length does not matter, and a fixed
 threshold decides every document.  Plain rules on length and repetition come first.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinilake.llm import textscan
+from clinilake.llm.bloom import with_passing
 
 NGRAM, SLOT_BITS = 3, 16
 THRESHOLD = -0.3
@@ -25,34 +26,29 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
-def ngram_counts(docs: DataFrame, trusted_col: str, text_col: str = "text") -> DataFrame:
-    """(slot, raw, target): n-grams per hash slot in all documents and in the trusted ones."""
+def ngram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(slot, n): n-grams per hash slot in all documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros((2, 1 << SLOT_BITS), dtype=np.int64)
+        counts = np.zeros(1 << SLOT_BITS, dtype=np.int64)
         for batch in batches:
-            trusted = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False).astype(bool)
-            for first, data, offsets in textscan.slices(batch.column(0)):
+            for _, data, offsets in textscan.slices(batch.column(0)):
                 slots = textscan.ngram_slots(textscan.lower(data), NGRAM, SLOT_BITS)
-                whole = textscan.inside_texts(offsets, NGRAM)
-                raw += np.bincount(slots[whole], minlength=len(raw))
-                whole &= np.repeat(trusted[first:first + len(offsets) - 1], np.diff(offsets))
-                target += np.bincount(slots[whole], minlength=len(raw))
-        used = np.flatnonzero(raw)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, raw[used], target[used])],
-                                         names=["slot", "raw", "target"])
+                counts += np.bincount(slots[textscan.inside_texts(offsets, NGRAM)], minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
 
-    parts = docs.select(text_col, trusted_col).mapInArrow(run, "slot long, raw long, target long")
-    return parts.groupBy("slot").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
+    return docs.select(text_col).mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
 
 
-def log_ratios(counts: DataFrame) -> np.ndarray:
+def log_ratios(corpus: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Per slot, log target share minus log corpus share; 0 everywhere without trusted text.
 
     The counts have at most one row per hash slot, whatever the corpus.
     """
     raw, target = np.zeros((2, 1 << SLOT_BITS))
-    for slot, r, t in counts.collect():
-        raw[slot], target[slot] = r, t
+    for counts, rows in ((raw, corpus), (target, trusted)):
+        for slot, n in rows.collect():
+            counts[slot] = n
     if not target.any():
         return np.zeros(len(raw), dtype=np.float32)
     prior = (raw + 1) / (raw.sum() + len(raw))
@@ -119,13 +115,16 @@ def score_rules(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOL
     return scored.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
 
 
-def with_trust(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, text, trusted): trusted where any label row of the id has quality 1."""
-    good = labels.where(F.col("quality") == 1).select(F.col(id_col).alias("_good")).distinct()
-    return (docs.select(id_col, text_col).join(good, F.col(id_col) == F.col("_good"), "left")
-            .select(id_col, text_col, F.col("_good").isNotNull().alias("trusted")))
+def trusted_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The texts of the ids that any label row gives quality 1.
+
+    A filter of these ids keeps most other texts from being shuffled.
+    """
+    good = labels.where((F.col("quality") == 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("_good")).distinct()
+    rows = with_passing(docs.select(id_col, text_col), id_col, good).where("passes")
+    return rows.join(good, F.col(id_col) == F.col("_good"), "left_semi").select(text_col)
 
 
 def quality_rules(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``score_rules`` of all documents, with the ratios counted from them and their labels."""
-    return score_rules(docs, log_ratios(ngram_counts(with_trust(docs, labels), "trusted")), threshold)
+    return score_rules(docs, log_ratios(ngram_counts(docs), ngram_counts(trusted_texts(docs, labels))), threshold)

@@ -8,7 +8,9 @@ before its sets are compared (adaptive multi-match prefixes).
 
 Documents with equal sets are one node throughout.  Tokens that many sets have in
 their prefix don't make pairs: all their sets form one block with the token's first
-set, and blocks are compared in tasks of bounded size that return a spanning forest.
+set.  A block of any size is compared in parts of bounded size.  Each part holds the
+first set too, so in a group of near copies the parts are joined by it; only sets that
+aren't linked to the first one go on to meet the other parts.
 """
 
 from __future__ import annotations
@@ -17,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinilake.llm import textscan
+from clinilake.llm.bloom import with_passing
 from clinilake.llm.store import components, stored
 
 SHINGLE_WORDS, PERCENT = 3, 90
@@ -30,6 +33,8 @@ COUNT_BITS = 18
 PAIRED = 64
 #: Sets and shingles of one side of a comparison task.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
+#: Tasks that the members of one large block are dealt to when they learn its number of parts.
+SALTS = 64
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -214,6 +219,68 @@ def _links(sets: list[np.ndarray], names: np.ndarray, percent: int) -> tuple[np.
     return names[root[other]], names[other]
 
 
+def _uncovered(edges: DataFrame) -> DataFrame:
+    """``edges`` (a, b, block) without pairs that meet anyway, as both have the same smallest partner."""
+    lowest = edges.groupBy("b").agg(F.min("a").alias("low"))
+    edges = edges.join(lowest, "b").join(lowest.select(F.col("b").alias("a"), F.col("low").alias("a_low")), "a", "left")
+    return edges.where("block or a = low or a_low is null or a_low <> low").select("a", "b")
+
+
+def _parts(members: DataFrame, counted: DataFrame, name: str) -> DataFrame:
+    """``members`` with the number of bounded parts that the rows of ``counted`` with the same hub make up."""
+    needed = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    many = counted.groupBy("hub").agg(needed.alias(name)).where(F.col(name) > 1)
+    many = many.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    members = members.withColumn("salt", F.pmod(F.xxhash64("set"), F.lit(SALTS)).cast("int"))
+    return members.join(many, ["hub", "salt"], "left").withColumn(name, F.coalesce(name, F.lit(1))).drop("salt")
+
+
+def _part_of(name: str) -> Column:
+    return F.pmod(F.xxhash64("set", F.lit(name)), F.col(name)).cast("int")
+
+
+def _every(name: str) -> Column:
+    return F.sequence(F.lit(0), F.col(name) - 1)
+
+
+def _compared(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, b, hub): links among the members (hub, one, other, set, doc) of each group (hub, one, other).
+
+    A set ``a`` that isn't linked to the hub has a row with b NULL.
+    """
+    def compare(group: pa.Table) -> pa.Table:
+        # Rows that repeat an id bring other texts along; only the set that was asked for counts.
+        sets = {name: tokens for name, tokens in zip(group["set"].to_pylist(), _sets(group["text"], size), strict=True)
+                if name == _name(tokens)}
+        hub = group["hub"][0].as_py()
+        names = np.array(sorted(sets, key=lambda name: name != hub), dtype=np.int64)
+        a, b = _links([sets[n] for n in names.tolist()], names, percent) if len(names) > 1 else (names[:0], names[:0])
+        alone = np.setdiff1d(names, np.r_[hub, b[a == hub]])  # the hub comes first and so names its component
+        return pa.table({"a": np.r_[a, alone], "b": pa.array(np.r_[b, alone], mask=np.arange(len(a) + len(alone)) >= len(a)),
+                         "hub": np.full(len(a) + len(alone), hub)})
+
+    rows = members.join(texts, "doc").select("hub", "one", "other", "set", "text")
+    return rows.groupBy("hub", "one", "other").applyInArrow(compare, "a long, b long, hub long")
+
+
+def verified(members: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, b): links that join all similar sets among the members (hub, set, doc, n) of each hub."""
+    wanted = members.select("doc").distinct()
+    texts = with_passing(rows, "doc", wanted).where("passes").select("doc", "text")
+    members = stored(_parts(members, members, "parts"), "members")
+    place = F.when(F.col("set") == F.col("hub"), _every("parts")).otherwise(F.array(_part_of("parts")))
+    first = members.select("hub", F.explode(place).alias("one"), F.lit(0).alias("other"), "set", "doc")
+    found = stored(_compared(first, texts, size, percent), "links")
+
+    open_ = found.where("b is null").select("hub", F.col("a").alias("set")).join(members.where("parts > 1"), ["hub", "set"])
+    if not open_.isEmpty():
+        ours = _parts(open_, open_, "blocks").select("hub", _part_of("blocks").alias("one"), F.explode(_every("parts")).alias("other"), "set", "doc")
+        theirs = _parts(members.join(open_.select("hub").distinct(), "hub", "left_semi"), open_, "blocks")
+        theirs = theirs.select("hub", F.explode(_every("blocks")).alias("one"), _part_of("parts").alias("other"), "set", "doc")
+        found = found.unionByName(_compared(ours.unionByName(theirs).distinct(), texts, size, percent))
+    return found.where("b is not null").select("a", "b")
+
+
 def similar_documents(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) of every row.
@@ -241,26 +308,11 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, size: int = SHING
     closest = pairs.select(F.explode(F.array("a", "b")).alias("b"), "n").groupBy("b").agg(F.max("n").alias("closest"))
     common = blocks.groupBy("b").agg(F.sum("n").alias("common")).join(closest, "b", "left")
     blocks = blocks.join(common, "b").where(F.col("common") + F.coalesce("closest", F.lit(0)) >= F.col("need"))
-    found = pairs.where("n >= need").select("a", "b").unionByName(blocks.select("a", "b"))
-    found = stored(found, "candidates")
+    found = stored(pairs.where("n >= need").unionByName(blocks.select(pairs.columns)).select("a", "b", "block"), "candidates")
+    found = _uncovered(found)
     members = found.unionByName(found.select("a", F.col("a").alias("b"))).distinct().select(F.col("a").alias("hub"), F.col("b").alias("set"))
     nodes = known.where("set is not null").groupBy("set").agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n"))
-    members = stored(members.join(nodes, "set"), "members")
-    parts = members.groupBy("hub").agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
-    members = (members.join(parts, "hub").withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-               .select("hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set", "doc"))
-
-    def compare(group: pa.Table) -> pa.Table:
-        # Rows that repeat an id bring other texts along; only the set that was asked for counts.
-        sets = {name: tokens for name, tokens in zip(group["set"].to_pylist(), _sets(group["text"], size), strict=True)
-                if name == _name(tokens)}
-        names = np.array(list(sets), dtype=np.int64)
-        a, b = _links(list(sets.values()), names, percent) if len(names) > 1 else (names[:0], names[:0])
-        return pa.table({"a": a, "b": b})
-
-    texts = members.join(rows, "doc").select("hub", "low", "high", "set", "text")
-    links = texts.groupBy("hub", "low", "high").applyInArrow(compare, "a long, b long")
+    links = verified(stored(members.join(nodes, "set"), "members"), rows, size, percent)
     joined = components(links)
     named = nodes.join(joined, nodes["set"] == joined["node"], "left").select("set", "doc", F.coalesce("component", "set").alias("root"))
     smallest = named.groupBy("root").agg(F.min("doc").alias("component_id"))

@@ -1,9 +1,8 @@
 """Judges URLs by rules on host and path, and by a list of unwanted URLs.
 
-The list is compared by canonical URL.  Its bits fill a Bloom filter of 64-bit
-blocks, one block per URL, which is small enough to send to every task however long
-the list is.  Only URLs that pass the filter are looked up in the list itself, so a
-crawl is not shuffled, and false positives of the filter change nothing.
+The list is compared by canonical URL.  Only URLs that pass a blocked Bloom filter of
+the list are looked up in the list itself, so a crawl is not shuffled, and false
+positives of the filter change nothing.
 """
 
 from __future__ import annotations
@@ -13,9 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Listed URLs per block of the filter (one in 25 others passes it), and its most blocks:
-#: a longer list lets more URLs through to the exact look-up.
-BLOCK_URLS, MAX_BLOCKS = 8, 1 << 18
+from clinilake.llm.bloom import with_passing
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -53,13 +51,6 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(fits(r), F.lit(r)) for r in longest), F.lit(None).cast("string"))
 
 
-def _bits(url: Column) -> Column:
-    """Three bits of a block."""
-    places = F.xxhash64(url, F.lit(1))
-    one = lambda k: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(places, 6 * k).bitwiseAND(63).cast("int"))
-    return one(0).bitwiseOR(one(1)).bitwiseOR(one(2))
-
-
 def judge_urls(pages: DataFrame, rules: dict[str, str], listed: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """(id, host, path, rule, verdict, listed) of every row.
 
@@ -70,18 +61,12 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], listed: DataFrame, id_co
     verdict each.  Other columns are left out.
     """
     known = listed.select(canonical(F.col(url_col)).alias("_known")).where("_known is not null").distinct()
-    blocks = min(max(known.count() // BLOCK_URLS, 1), MAX_BLOCKS)
-    block = lambda url: F.pmod(F.xxhash64(url), F.lit(blocks))
-    bloom = known.groupBy(block(F.col("_known")).alias("_block")).agg(F.bit_or(_bits(F.col("_known"))).alias("_filled"))
-
     url = F.col(url_col)
     rows = pages.select(F.col(id_col).alias("_page"), host_of(url).alias("host"), path_of(url).alias("path"), canonical(url).alias("_url"))
     rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), list(rules)))
-    rows = rows.withColumn("_bits", _bits(F.col("_url")))
-    rows = rows.join(F.broadcast(bloom), block(F.col("_url")) == F.col("_block"), "left")
-    passes = F.coalesce(F.col("_bits").bitwiseAND(F.col("_filled")) == F.col("_bits"), F.lit(False))
-    passed = rows.where(passes).join(known, F.col("_url") == F.col("_known"), "left").withColumn("listed", F.col("_known").isNotNull())
-    judged = passed.drop("_known").unionByName(rows.where(~passes).withColumn("listed", F.lit(False)))
+    rows = with_passing(rows, "_url", known)
+    passed = rows.where("passes").join(known, F.col("_url") == F.col("_known"), "left").withColumn("listed", F.col("_known").isNotNull())
+    judged = passed.drop("_known").unionByName(rows.where("not passes").withColumn("listed", F.lit(False)))
 
     verdict = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()), F.when(F.col("listed"), "block").otherwise("allow"))
     return judged.select(F.col("_page").alias(id_col), "host", "path", "rule", verdict.alias("verdict"), "listed")

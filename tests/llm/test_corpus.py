@@ -73,6 +73,32 @@ def test_groups_near_copies(docs):
         assert found[i] == (len(own), min(linked, default=i))
 
 
+def test_groups_long_chains_of_near_copies(spark, monkeypatch):
+    """Each text of a chain is near the next ones only, and all share more tokens than are paired one by one."""
+    monkeypatch.setattr(similar_documents, "BLOCK_SETS", 32)
+    draw = random.Random(8)
+    texts = []
+    for chain in range(2):
+        words = [f"{chain}{draw.random()}" for _ in range(300)]
+        for step in range(150):
+            texts.append(" ".join(words))
+            words[2 * step if step % 75 else 299] = f"new{draw.random()}"
+    texts += [" ".join([*texts[0].split(" ")[:150], *(f"{draw.random()}" for _ in range(150))]) for _ in range(100)]  # half like the first
+    order = draw.sample(range(len(texts)), len(texts))
+    sets = [frozenset(zip(w, w[1:], w[2:])) for w in (t.split(" ") for t in texts)]
+    root = list(range(len(texts)))
+    for i in order:
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j]) and root[i] != root[j]:
+                root = [root[i] if r == root[j] else r for r in root]
+    smallest = {}
+    for i, r in enumerate(root):
+        smallest[r] = min(smallest.get(r, order[i]), order[i])
+    docs = spark.createDataFrame([(order[i], t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in similar_documents.similar_documents(docs).collect()}
+    assert found == {order[i]: smallest[r] for i, r in enumerate(root)}
+
+
 def test_cuts_what_starts_earlier(docs):
     seen, expected = set(), {}
     by_id = texts_by_id(docs)

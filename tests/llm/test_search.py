@@ -76,7 +76,7 @@ def test_judges_urls(spark):
 
 
 def test_false_positives_of_the_filter_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr("clinilake.llm.url_filter.MAX_BLOCKS", 1)  # all bits of the only block are soon set
+    monkeypatch.setattr("clinilake.llm.bloom.MAX_BLOCKS", 1)  # all bits of the only block are soon set
     pages = spark.range(2000).selectExpr("id page_id", "concat('http://h', id, '.example.net/') url")
     found = judge_urls(pages, {}, pages.where("page_id % 3 = 0").select("url"))
     assert {r.page_id for r in found.where("verdict = 'block'").collect()} == set(range(0, 2000, 3))
