@@ -7,6 +7,10 @@ equal strings are sampled at the same place, as with a difference cover.  The ra
 a sample is the hash of its run.  Buckets of equal rank are sorted one at a time, by
 the hash of the whole stretch of strings that the sample stands for; only where one
 rank has different stretches are single strings compared.
+
+A passage that a large part of the corpus holds would fill one bucket.  So each task
+marks what already starts earlier among its own texts; such rows are settled and are
+dealt out evenly, and a bucket gets one row per task and string.
 """
 
 from __future__ import annotations
@@ -17,8 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from clinilake.llm import textscan
+from clinilake.llm.bloom import with_passing
 from clinilake.llm.store import stored
 
 #: Longer runs make more samples; shorter ones leave more single strings to compare.
@@ -49,71 +55,105 @@ def _samples(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return ranks[sample[first]], hashes >> np.uint64(COUNT_BITS) << np.uint64(COUNT_BITS) | n.astype(np.uint64), low
 
 
+def _order(batch: pa.RecordBatch, first: int, n: int) -> np.ndarray:
+    """The places of a slice's texts in the order of (doc, copy)."""
+    doc, copy = (np.array(batch.column(k).slice(first, n).to_pylist()) for k in (0, 1))
+    place = np.empty(n, dtype=np.int64)
+    place[np.lexsort((copy, doc))] = np.arange(n)
+    return place
+
+
+def _rows(batch: pa.RecordBatch, first: int, offsets: np.ndarray, at: np.ndarray, row: np.ndarray, ranks: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """(bucket, hash, doc, copy, low, again) of the strings or stretches that start at ``at``.
+
+    ``again`` tells that an equal one starts earlier in the same slice; only the others go to the bucket of their rank.
+    """
+    order = np.lexsort((at, _order(batch, first, len(offsets) - 1)[row], hashes))
+    again = np.zeros(len(at), dtype=bool)
+    again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    buckets = np.where(again, textscan.mix(hashes + at.astype(np.uint64)), ranks)
+    owner = pa.array(row + first)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(buckets.view(np.int64)), pa.array(hashes.view(np.int64)), batch.column(0).take(owner), batch.column(1).take(owner),
+         pa.array((at - offsets[row]).astype(np.int32)), pa.array(again)], names=["bucket", "hash", "doc", "copy", "low", "again"])
+
+
+def _schema(rows: DataFrame) -> str:
+    return f"bucket long, hash long, doc {rows.schema['doc'].dataType.simpleString()}, copy int, low int, again boolean"
+
+
 def _stretches(rows: DataFrame, length: int) -> DataFrame:
-    """(rank, hash, doc, low): every stretch of every text."""
+    """Every stretch of every text, as ``_rows``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in textscan.slices(batch.column(1)):
+            for first, data, offsets in textscan.slices(batch.column(2)):
                 ranks, hashes, low = _samples(data, offsets, length)
-                row = np.searchsorted(offsets, low, side="right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ranks.view(np.int64)), pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(row + first)),
-                     pa.array((low - offsets[row]).astype(np.int32))], names=["rank", "hash", "doc", "low"])
+                yield _rows(batch, first, offsets, low, np.searchsorted(offsets, low, side="right") - 1, ranks, hashes)
 
-    return rows.mapInArrow(run, f"rank long, hash long, doc {rows.schema['doc'].dataType.simpleString()}, low int")
+    return rows.select("doc", "copy", "text").mapInArrow(run, _schema(rows))
 
 
 def _strings(texts: DataFrame, length: int) -> DataFrame:
-    """(hash, doc, low): the single strings of the stretches listed with each text."""
+    """The single strings of the stretches listed with each text, as ``_rows``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in textscan.slices(batch.column(1)):
-                lists = batch.column(2).slice(first, len(offsets) - 1)
+            for first, data, offsets in textscan.slices(batch.column(2)):
+                lists = batch.column(3).slice(first, len(offsets) - 1)
                 n = np.diff(lists.offsets.to_numpy())
                 low, count = (lists.flatten().field(k).to_numpy().astype(np.int64) for k in ("low", "n"))
                 row = np.repeat(np.arange(len(n)), n)
                 at = np.repeat(low + offsets[row] - np.cumsum(np.r_[0, count])[:-1], count) + np.arange(count.sum())
                 row = np.repeat(row, count)
-                fits = at + length <= offsets[row + 1]
-                at, row = at[fits], row[fits]
                 hashes = textscan.span_hashes(data, at, at + length)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(row + first)),
-                                                  pa.array((at - offsets[row]).astype(np.int32))], names=["hash", "doc", "low"])
+                yield _rows(batch, first, offsets, at, row, hashes, hashes)
 
-    return texts.mapInArrow(run, f"hash long, doc {texts.schema['doc'].dataType.simpleString()}, low int")
+    return texts.select("doc", "copy", "text", "open").mapInArrow(run, _schema(texts))
 
 
 def repeated_strings(rows: DataFrame, length: int) -> DataFrame:
-    """(doc, low, n): runs of starts in ``rows`` (doc, text) whose strings start earlier too."""
-    bucket = Window.partitionBy("rank")
+    """(doc, copy, low, n): runs of starts in ``rows`` (doc, copy, text) whose strings start earlier too."""
+    place, bucket = ["doc", "copy", "low"], Window.partitionBy("bucket")
+    follows = lambda column: F.coalesce(F.lag(column).over(bucket.orderBy("hash", *place)) == F.col(column), F.lit(False))
     found = (_stretches(rows, length)
-             .withColumn("again", F.coalesce(F.lag("hash").over(bucket.orderBy("hash", "doc", "low")) == F.col("hash"), F.lit(False)))
+             .withColumn("again", F.col("again") | follows("hash"))
              .withColumn("mixed", F.min("hash").over(bucket) != F.max("hash").over(bucket))
              .where("again or mixed")
-             .select("doc", "low", F.col("hash").bitwiseAND((1 << COUNT_BITS) - 1).cast("int").alias("n"), "again"))
+             .select(*place, F.col("hash").bitwiseAND((1 << COUNT_BITS) - 1).cast("int").alias("n"), "again"))
     found = stored(found, "stretches")
-    open_ = found.where("not again").groupBy("doc").agg(F.collect_list(F.struct("low", "n")).alias("open"))
-    single = _strings(rows.join(open_, "doc").select("doc", "text", "open"), length)
-    again = F.lag("doc").over(Window.partitionBy("hash").orderBy("doc", "low")).isNotNull()
-    single = single.withColumn("again", again).where("again").select("doc", "low", F.lit(1).alias("n"))
-    return found.where("again").select("doc", "low", "n").unionByName(single)
+    open_ = found.where("not again").groupBy("doc", "copy").agg(F.collect_list(F.struct("low", "n")).alias("open"))
+    single = _strings(rows.join(open_, ["doc", "copy"]), length)
+    single = single.withColumn("again", F.col("again") | follows("hash")).where("again").select(*place, F.lit(1).alias("n"))
+    return found.where("again").select(*place, "n").unionByName(single)
+
+
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``copy``, the place of a row among those with its id, in order of a hash of their texts."""
+    shared = rows.groupBy("doc").count().where("count > 1").select("doc")
+    if shared.isEmpty():
+        return rows.withColumn("copy", F.lit(0))
+    rows = with_passing(rows, "doc", shared)
+    copy = F.row_number().over(Window.partitionBy("doc").orderBy(F.xxhash64("text"))) - 1
+    return rows.where("passes").withColumn("copy", copy).unionByName(rows.where("not passes").withColumn("copy", F.lit(0))).drop("passes")
 
 
-def cut_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False, with_row: bool = False, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept) of every row.
 
     A byte is removed if it lies in a string of ``length`` bytes that also starts
     earlier: in a row with a smaller id, or before in the same text.  ``kept`` holds
     the other bytes; ``as_text`` makes it a string without the characters that a cut
     broke.  NULL texts are empty, and texts shorter than ``length`` stay whole.  Rows
-    that share an id are taken for one row, what is cut from one being cut from all;
-    rows with a NULL id stay whole.  Other columns are left out.
+    that share an id follow each other in an order of their own, so one of equal rows
+    keeps its text; rows with a NULL id stay whole.  Other columns are left out;
+    ``with_row`` adds them all but the text as the fields of ``row``.
     """
     if not RUN <= length < RUN + (1 << COUNT_BITS) - 1:
         raise ValueError(f"length must lie between {RUN} and {RUN + (1 << COUNT_BITS) - 2}")
-    rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    named = rows.where("doc is not null")
-    cuts = repeated_strings(named, length).groupBy("doc").agg(F.collect_list(F.struct("low", "n")).alias("cuts"))
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)) if with_row else F.struct()
+    rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), others.alias("row"))
+    named = _told_apart(rows.where("doc is not null"))
+    cuts = repeated_strings(named, length).groupBy("doc", "copy").agg(F.collect_list(F.struct("low", "n")).alias("cuts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,11 +173,13 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False, id
                 sizes, removed, spans, kept = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(out)), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)),
-                     pa.array(kept, pa.string() if as_text else pa.binary())], names=[id_col, "n_bytes", "n_removed", "n_spans", "kept"])
+                     pa.array(kept, pa.string() if as_text else pa.binary()), *(c.slice(first, len(out)) for c in batch.columns[3:])],
+                    names=[id_col, "n_bytes", "n_removed", "n_spans", "kept", *columns[3:]])
 
-    kind = rows.schema["doc"].dataType.simpleString()
     # Both joins deal the same rows by id, so Spark shuffles the texts once.
-    listed = named.join(cuts, "doc", "left").select("doc", "text", "cuts")
-    listed = listed.unionByName(rows.where("doc is null"), allowMissingColumns=True)
-    return listed.mapInArrow(
-        run, f"`{id_col}` {kind}, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
+    columns = ["doc", "text", "cuts", "row"][:4 if with_row else 3]
+    listed = named.join(cuts, ["doc", "copy"], "left").select("doc", "text", "cuts", "row")
+    listed = listed.unionByName(rows.where("doc is null"), allowMissingColumns=True).select(columns)
+    schema = StructType([StructField(id_col, rows.schema["doc"].dataType), *(StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")),
+                         StructField("kept", StringType() if as_text else BinaryType()), *(rows.schema[c] for c in columns[3:])])
+    return listed.mapInArrow(run, schema)

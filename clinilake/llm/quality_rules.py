@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from clinilake.llm import textscan
 from clinilake.llm.bloom import with_passing
@@ -79,16 +80,16 @@ def _repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def score_rules(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD,
+def score_rules(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD, with_row: bool = False,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with its word statistics, ``score``, ``base_failed`` and ``kept``.
 
     NULL and empty texts have no words and so fail the base rules.  Every row is
     judged by itself: repeated rows and ids get equal answers.  Other columns are
-    left out.
+    left out; ``with_row`` adds all columns as the fields of ``row``.
     """
-    rows = docs.select(id_col, text_col)
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    rows = docs.select(id_col, text_col, *([F.struct("*").alias("row")] if with_row else []))
+    names, columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"], rows.columns[2:]
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,10 +108,10 @@ def score_rules(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOL
                 counts = [np.diff(firsts), points, symbols, lines, _repeated_words(words, firsts)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(texts)), *(pa.array(np.asarray(x).astype(np.int64)) for x in counts),
-                     pa.array(score)], names=[id_col, *names, "score"])
+                     pa.array(score), *(c.slice(first, len(texts)) for c in batch.columns[2:])], names=[id_col, *names, "score", *columns])
 
-    id_type = rows.schema[id_col].dataType.simpleString()
-    scored = rows.mapInArrow(run, f"`{id_col}` {id_type}, {', '.join(f'{n} long' for n in names)}, score double")
+    schema = StructType([rows.schema[0], *(StructField(n, LongType()) for n in names), StructField("score", DoubleType()), *rows.schema[2:]])
+    scored = rows.mapInArrow(run, schema)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return scored.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
 
@@ -125,6 +126,6 @@ def trusted_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     return rows.join(good, F.col(id_col) == F.col("_good"), "left_semi").select(text_col)
 
 
-def quality_rules(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def quality_rules(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, with_row: bool = False) -> DataFrame:
     """``score_rules`` of all documents, with the ratios counted from them and their labels."""
-    return score_rules(docs, log_ratios(ngram_counts(docs), ngram_counts(trusted_texts(docs, labels))), threshold)
+    return score_rules(docs, log_ratios(ngram_counts(docs), ngram_counts(trusted_texts(docs, labels))), threshold, with_row)

@@ -115,6 +115,18 @@ def test_cuts_what_starts_earlier(docs):
     assert found == expected
 
 
+def test_rows_that_share_an_id_lose_no_text(spark):
+    draw = random.Random(4)
+    prose = lambda n: "".join(draw.choices("abcdefg ", k=n))
+    passage, other = prose(300), prose(200)
+    rows = [(1, passage), (1, passage), (1, passage), (2, prose(50) + passage), (3, other), (3, other + prose(150)), (4, None), (4, "")]
+    found = passages.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.n_bytes, r.n_removed) for r in found if r.doc_id == 1) == [(300, 0), (300, 300), (300, 300)]
+    assert [bytes(r.kept).decode() for r in found if r.doc_id == 2] == [rows[3][1][:50]]
+    assert sum(r.n_removed for r in found if r.doc_id == 3) == 200
+    assert len(found) == len(rows)
+
+
 def test_finds_items_in_documents(spark, docs):
     inside = made_up_texts()[12].split(" ")
     items = spark.createDataFrame([(1, " ".join(inside[4000:4030])), (2, "never seen words in any of the texts"), (3, None), (4, "one two")],
