@@ -26,33 +26,41 @@ def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules; empty and NULL texts do not."""
-    return _matching(docs, quality_rules(docs, table(spark, sf_dir, "labels")).where("kept"), "left_semi")
+    """Documents that pass the quality rules; empty and NULL texts do not.  Each row is judged by itself."""
+    return quality_rules(docs, table(spark, sf_dir, "labels"), with_row=True).where("kept").select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares four fifths of its five-word runs."""
+    """The document with the smallest id of each group that shares four fifths of its five-word runs.
+
+    Empty and NULL texts are alone in their group.  Of equal rows one stays.
+    """
     groups = similar_documents(docs, percent=80, size=5)
     return _matching(docs, groups.where("doc_id <=> component_id"), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that occur earlier; those of which nothing is left go."""
-    cut = cut_repeats(docs, as_text=True).where("n_removed = 0 or kept <> ''").select(F.col("doc_id").alias("_id"), "kept")
-    others = docs.drop("text").dropDuplicates(["doc_id"])
-    cut = cut.join(others, cut["_id"].eqNullSafe(others["doc_id"])).withColumn("text", F.col("kept"))
+    """Documents without the passages that occur earlier; those of which nothing is left go.
+
+    Rows that share an id count as earlier and later ones too.  NULL texts become empty.
+    """
+    cut = cut_repeats(docs, as_text=True, with_row=True).where("n_removed = 0 or kept <> ''")
+    fields = {c: F.col("row").getField(c) for c in docs.columns if c != "text"} | {"text": F.col("kept")}
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+        fields["n_chars"] = F.length("kept").cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(fields[c].alias(c) for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; of rows that share an id, all go if one holds an item."""
     return _matching(docs, find_leaks(docs, table(spark, sf_dir, "benchmark")), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents in sequences of 1024 tokens, with their token ids."""
+    """The pieces of all documents in sequences of 1024 tokens, with their token ids.
+
+    Empty and NULL texts have the end token alone; rows that share an id are packed one by one.
+    """
     return pack(docs, vocabulary())
 
 
