@@ -64,22 +64,24 @@ def _order(batch: pa.RecordBatch, first: int, n: int) -> np.ndarray:
 
 
 def _rows(batch: pa.RecordBatch, first: int, offsets: np.ndarray, at: np.ndarray, row: np.ndarray, ranks: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """(bucket, hash, doc, copy, low, again) of the strings or stretches that start at ``at``.
+    """(bucket, hash, doc, place) of the strings or stretches that start at ``at``.
 
-    ``again`` tells that an equal one starts earlier in the same slice; only the others go to the bucket of their rank.
+    ``place`` holds the copy in its upper and the start in its lower half.  Where an equal
+    one starts earlier in the same slice, it is negated; only the others go to the bucket
+    of their rank.
     """
     order = np.lexsort((at, _order(batch, first, len(offsets) - 1)[row], hashes))
     again = np.zeros(len(at), dtype=bool)
     again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
     buckets = np.where(again, textscan.mix(hashes + at.astype(np.uint64)), ranks)
-    owner = pa.array(row + first)
+    place = (batch.column(1).to_numpy().astype(np.int64)[row + first] << 32) + at - offsets[row]
     return pa.RecordBatch.from_arrays(
-        [pa.array(buckets.view(np.int64)), pa.array(hashes.view(np.int64)), batch.column(0).take(owner), batch.column(1).take(owner),
-         pa.array((at - offsets[row]).astype(np.int32)), pa.array(again)], names=["bucket", "hash", "doc", "copy", "low", "again"])
+        [pa.array(buckets.view(np.int64)), pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(row + first)),
+         pa.array(np.where(again, ~place, place))], names=["bucket", "hash", "doc", "place"])
 
 
 def _schema(rows: DataFrame) -> str:
-    return f"bucket long, hash long, doc {rows.schema['doc'].dataType.simpleString()}, copy int, low int, again boolean"
+    return f"bucket long, hash long, doc {rows.schema['doc'].dataType.simpleString()}, place long"
 
 
 def _stretches(rows: DataFrame, length: int) -> DataFrame:
@@ -112,18 +114,21 @@ def _strings(texts: DataFrame, length: int) -> DataFrame:
 
 def repeated_strings(rows: DataFrame, length: int) -> DataFrame:
     """(doc, copy, low, n): runs of starts in ``rows`` (doc, copy, text) whose strings start earlier too."""
-    place, bucket = ["doc", "copy", "low"], Window.partitionBy("bucket")
-    follows = lambda column: F.coalesce(F.lag(column).over(bucket.orderBy("hash", *place)) == F.col(column), F.lit(False))
+    bucket = Window.partitionBy("bucket")
+    follows = F.lag("hash").over(bucket.orderBy("hash", "doc", "place")) == F.col("hash")
+    again = (F.col("place") < 0) | F.coalesce(follows, F.lit(False))
+    place = F.greatest("place", F.bitwise_not("place"))
+    copy, low = F.shiftright(place, 32).cast("int").alias("copy"), place.bitwiseAND(0xFFFFFFFF).cast("int").alias("low")
     found = (_stretches(rows, length)
-             .withColumn("again", F.col("again") | follows("hash"))
+             .withColumn("again", again)
              .withColumn("mixed", F.min("hash").over(bucket) != F.max("hash").over(bucket))
              .where("again or mixed")
-             .select(*place, F.col("hash").bitwiseAND((1 << COUNT_BITS) - 1).cast("int").alias("n"), "again"))
+             .select("doc", copy, low, F.col("hash").bitwiseAND((1 << COUNT_BITS) - 1).cast("int").alias("n"), "again"))
     found = stored(found, "stretches")
     open_ = found.where("not again").groupBy("doc", "copy").agg(F.collect_list(F.struct("low", "n")).alias("open"))
     single = _strings(rows.join(open_, ["doc", "copy"]), length)
-    single = single.withColumn("again", F.col("again") | follows("hash")).where("again").select(*place, F.lit(1).alias("n"))
-    return found.where("again").select(*place, "n").unionByName(single)
+    single = single.withColumn("again", again).where("again").select("doc", copy, low, F.lit(1).alias("n"))
+    return found.where("again").select("doc", "copy", "low", "n").unionByName(single)
 
 
 def _told_apart(rows: DataFrame) -> DataFrame:
