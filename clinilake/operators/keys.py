@@ -25,9 +25,11 @@ def with_dense_id(df: DataFrame, id_col: str, order: Sequence[str] | None = None
     ``order`` lists columns sorted ascending, text by code point, NULLs last;
     ``tiebreak`` columns follow it and split groups of equal keys.  Without
     ``order`` rows are numbered as they lie.  Every input column and row is kept.
+    Callers that store the result do so in a ``storage.scratch`` block, which removes
+    the copy that the rows are read from.
     """
     spark = df.sparkSession
-    path = storage.new_generation(f"{storage.work_dir(spark)}/numbered")
+    path = storage.scratch_folder(spark, "numbered")
     placed = df
     if order:
         keys = [F.asc_nulls_last(k) for k in dict.fromkeys([*order, *tiebreak]) if k in df.columns]

@@ -37,8 +37,8 @@ def active_rows(stcm: DataFrame, vocabulary: str = DEFAULT_VOCABULARY) -> DataFr
 
 
 def code_targets(stcm: DataFrame, vocabulary: str = DEFAULT_VOCABULARY) -> DataFrame:
-    """One target per source code: the smallest active target."""
-    return (active_rows(stcm, vocabulary).groupBy("source_code")
+    """One target per source code: the smallest active one; a target of 0 maps nothing."""
+    return (active_rows(stcm, vocabulary).where("target_concept_id <> 0").groupBy("source_code")
             .agg(F.min("target_concept_id").alias("_target")))
 
 
@@ -169,7 +169,7 @@ def feedback_rounds(domains: dict[str, DataFrame], stcm: DataFrame,
     releases = (stcm.select(F.col("valid_start_date").alias("_release")).distinct()
                 .withColumn("round", F.row_number().over(
                     Window.orderBy(F.asc_nulls_last("_release"))).cast("int")))
-    first_round = (active_rows(stcm, vocabulary)
+    first_round = (active_rows(stcm, vocabulary).where("target_concept_id <> 0")
                    .join(releases, F.col("valid_start_date").eqNullSafe(F.col("_release")))
                    .groupBy("source_code").agg(F.min("round").alias("first_round")))
     per_domain = None

@@ -21,7 +21,7 @@ from ..sources import storage
 from ..sources.stcm import stcm_invalid_rows, stcm_typed
 from ..sources.tables import CDM_SOURCES, opened, read_raw, read_raw_tables, table_path
 from .mapping import apply_and_store, mapped_cdm, mapped_root
-from .warehouse import build_warehouse, stored_cdm
+from .warehouse import REPORT_SCHEMA, as_built, build_warehouse, refresh_warehouse, stored_cdm, warehouse_for
 
 DEFAULT_CONDITION_TERM = "neoplasm"
 DEFAULT_MEASUREMENT_TERM = "Body Height"
@@ -103,37 +103,33 @@ def observation_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store a new warehouse generation, then gate it on the constraints.
 
-    Returns (table_name, n_rows).  The verdict of the thirty constraints is
-    written next to the tables as ``_GATE`` (``passed`` or the failed
-    constraints) and logged; :func:`build_and_gate` returns it to callers that
-    stop a pipeline on failure."""
+    Returns (table_name, n_rows).  The verdicts of the thirty constraints are stored
+    with the tables, and a failed build is logged; :func:`build_and_gate` returns them
+    to callers that stop a pipeline on failure."""
     report, _ = build_and_gate(spark, data_dir)
     return report
 
 
 def build_and_gate(spark: SparkSession, data_dir: str, raise_on_failure: bool = False):
     """(counts report, constraint suite) of a new warehouse build."""
-    import logging
-    from .warehouse import open_generation, warehouse_for
     generation, counts = build_warehouse(spark, read_raw_tables(spark, data_dir),
                                          warehouse_for(spark, data_dir), note=data_dir)
-    suite = quality.dq_constraint_suite(spark, open_generation(spark, generation))
-    failed = suite.where(~F.col("passed")).collect()
-    verdict = ("passed" if not failed else "failed: " + ", ".join(
-        f"{r.test_type}({r.table_name}.{r.column_name})={r.n_failures}" for r in failed))
-    storage.write_marker(spark, f"{generation}/_GATE", verdict)
-    report = spark.createDataFrame(counts, "table_name string, n_rows bigint")
-    if failed:
-        logging.getLogger("clinilake.warehouse").warning("warehouse build gate %s", verdict)
-        if raise_on_failure:
-            raise quality.ConstraintViolation(verdict)
-    return report, suite
+    verdict = storage.read_marker(spark, f"{generation}/_GATE")
+    if raise_on_failure and verdict != "passed":
+        raise quality.ConstraintViolation(verdict)
+    return spark.createDataFrame(counts, REPORT_SCHEMA), spark.read.parquet(f"{generation}/constraints")
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the warehouse by one built anew with the concept map applied; jobs that
+    ask for the tables as built see its concepts at 0."""
+    return refresh_warehouse(spark, read_raw_tables(spark, data_dir), _stcm(spark, data_dir),
+                             warehouse_for(spark, data_dir), note=data_dir)
 
 
 def warehouse_scan(spark: SparkSession, data_dir: str, table: str = "person") -> DataFrame:
     """A table of the stored warehouse built from ``data_dir``."""
     from ..sources.warehouse_scan import read_cdm_table
-    from .warehouse import warehouse_for
     stored_cdm(spark, data_dir)
     return read_cdm_table(spark, warehouse_for(spark, data_dir), table)
 
@@ -359,16 +355,16 @@ def stcm_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the concept-map export into a new stored generation (replacing the
     current map for readers) with its quarantine beside it; return the stored map."""
     from ..sources.stcm import load_map
-    generation = load_map(spark, read_raw(spark, data_dir, "source_to_concept_map",
-                                          identity=False), _stcm_root(spark))
+    generation, _ = load_map(spark, read_raw(spark, data_dir, "source_to_concept_map",
+                                             identity=False), _stcm_root(spark))
     return spark.read.parquet(f"{generation}/map")
 
 
 def stcm_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined rows of a fresh concept-map load, as stored apart from it."""
     from ..sources.stcm import load_map
-    generation = load_map(spark, read_raw(spark, data_dir, "source_to_concept_map",
-                                          identity=False), _stcm_root(spark))
+    generation, _ = load_map(spark, read_raw(spark, data_dir, "source_to_concept_map",
+                                             identity=False), _stcm_root(spark))
     return spark.read.parquet(f"{generation}/quarantine")
 
 
@@ -387,7 +383,7 @@ def apply_concept_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concept_map_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vocabulary.concept_map_update_counts(_domains(spark, data_dir),
+    return vocabulary.concept_map_update_counts(as_built(_domains(spark, data_dir)),
                                                 _stcm(spark, data_dir))
 
 
@@ -411,7 +407,7 @@ def mapped_condition_prevalence(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def concept_map_feedback_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vocabulary.feedback_rounds(_domains(spark, data_dir), _stcm(spark, data_dir))
+    return vocabulary.feedback_rounds(as_built(_domains(spark, data_dir)), _stcm(spark, data_dir))
 
 
 def concept_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,9 @@ REPORT_SCHEMA = "table_name string, n_updated bigint, unmapped_pct double"
 
 
 def mapped_root(spark: SparkSession, data_dir: str) -> str:
-    """The folder of the mapped tables that belong to one folder of raw tables."""
-    return f"{warehouse_for(spark, data_dir)}-mapped"
+    """The folder of the mapped tables inside the stored warehouse that they were made from."""
+    stored_cdm(spark, data_dir)
+    return f"{storage.current_generation(spark, warehouse_for(spark, data_dir))}/mapped"
 
 
 def apply_and_store(spark: SparkSession, tables: dict[str, DataFrame], stcm: DataFrame,
@@ -28,23 +29,24 @@ def apply_and_store(spark: SparkSession, tables: dict[str, DataFrame], stcm: Dat
                     ) -> DataFrame:
     """Map the tables last stored under ``root``, or ``tables`` if there are none yet."""
     tables = open_mapped(spark, root) or tables
-    generation = storage.new_generation(root)
-    store(stcm, f"{generation}/vocabulary/source_to_concept_map", sort_by=None)
-    stored_map = spark.read.parquet(f"{generation}/vocabulary/source_to_concept_map")
-
-    def apply_one(table: str) -> tuple[str, int, float]:
-        path = f"{generation}/omop/{table}"
-        store(vocabulary.apply_concept_map(tables[table], table, stored_map, vocabulary_id), path)
-        # Concepts only ever leave 0, so two scans of one column tell how many did.
-        before = vocabulary.coverage(tables[table], table).first()
-        after = vocabulary.coverage(spark.read.parquet(path), table).first()
-        return table, before["n_unmapped"] - after["n_unmapped"], after["unmapped_pct"]
-
-    with ThreadPoolExecutor(max_workers=len(vocabulary.DOMAIN_NAMES)) as pool:
-        rows = list(pool.map(apply_one, vocabulary.DOMAIN_NAMES))
-    storage.commit(spark, generation)
-    rows.append(("total", sum(r[1] for r in rows), None))
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+    def fill(generation: str) -> list[tuple]:
+        store(stcm, f"{generation}/vocabulary/source_to_concept_map", sort_by=None)
+        stored_map = spark.read.parquet(f"{generation}/vocabulary/source_to_concept_map")
+
+        def apply_one(table: str) -> tuple[str, int, float]:
+            path = f"{generation}/omop/{table}"
+            store(vocabulary.apply_concept_map(tables[table], table, stored_map, vocabulary_id), path)
+            # Concepts only ever leave 0, so two scans of one column tell how many did.
+            before = vocabulary.coverage(tables[table], table).first()
+            after = vocabulary.coverage(spark.read.parquet(path), table).first()
+            return table, before["n_unmapped"] - after["n_unmapped"], after["unmapped_pct"]
+
+        with ThreadPoolExecutor(max_workers=len(vocabulary.DOMAIN_NAMES)) as pool:
+            return list(pool.map(apply_one, vocabulary.DOMAIN_NAMES))
+
+    _, rows = storage.publish(spark, root, fill, lambda _: "")
+    return spark.createDataFrame([*rows, ("total", sum(r[1] for r in rows), None)], REPORT_SCHEMA)
 
 
 def open_mapped(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:

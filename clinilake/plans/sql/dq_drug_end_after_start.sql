@@ -20,8 +20,7 @@ SELECT 'drug_end_after_start' AS name, 'drug_exposure' AS table_name,
        n_out <= n_source AS passed, CAST(n_out AS BIGINT) AS n_violations,
        CAST(n_source AS BIGINT) AS n_source,
        CAST(greatest(0, n_out - n_source) AS BIGINT) AS n_introduced,
-       [CAST(n_out AS VARCHAR) || ' end<start total; ' || CAST(n_source AS VARCHAR)
-        || ' inherited from the source (bronze medications), '
-        || CAST(greatest(0, n_out - n_source) AS VARCHAR) || ' introduced by the build.']
+       ['Reversed intervals: ' || n_out || ' drug exposures, ' || n_source
+        || ' raw prescriptions, so ' || greatest(0, n_out - n_source) || ' come from the build.']
            AS details
 FROM counts

@@ -2,24 +2,32 @@
 
 A build reads the six raw tables once, stores staging first (so persons and
 visits are numbered exactly once per build and every mart reads the same ids),
-then stores the nine CDM tables, then commits the generation.  Each table is
+then stores the nine CDM tables and the verdict of their constraints, then switches
+readers over.  A refresh also applies the reviewed concept map while the tables are
+stored, so all later readers see mapped concepts.  Each table is
 written sorted by ``person_id`` within its files, so per-person lookups skip row
 groups by their statistics.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import cdm as cdm_ops
+from ..operators import quality, vocabulary
 from ..operators.cohort import code_labels
 from ..sources import storage
 from ..sources.tables import CDM_SOURCES, opened, read_raw_tables, table_path
 
 #: Raise it when a build would store other tables or values than before.
-BUILD_VERSION = "3"
+BUILD_VERSION = "4"
+REPORT_SCHEMA = "table_name string, n_rows bigint"
+REFRESH_SCHEMA = f"{REPORT_SCHEMA}, n_mapped bigint, n_unmapped bigint"
 STAGING_TABLES = ("stg_person", "stg_visit")
 
 
@@ -28,9 +36,11 @@ def store(df: DataFrame, path: str, sort_by: str | None = "person_id") -> None:
     writer.write.mode("errorifexists").parquet(path)
 
 
-def build_into(spark: SparkSession, raw: dict[str, DataFrame], generation: str, parallel_tables: int = 4
-               ) -> list[tuple[str, int]]:
-    """Store staging, code labels and the nine CDM tables under ``generation``; (CDM table, rows)."""
+def build_into(spark: SparkSession, raw: dict[str, DataFrame], generation: str, parallel_tables: int = 4,
+               finish: Callable[[str, DataFrame], DataFrame] = lambda name, table: table) -> list[tuple[str, int]]:
+    """Store staging, code labels and the nine CDM tables under ``generation``; (CDM table, rows).
+
+    ``finish`` gets each CDM table by name before it is stored."""
     staged = cdm_ops.Cdm(raw)
     store(staged.stg_person, f"{generation}/staging/stg_person")
     sp = spark.read.parquet(f"{generation}/staging/stg_person")
@@ -41,7 +51,7 @@ def build_into(spark: SparkSession, raw: dict[str, DataFrame], generation: str,
 
     def build_one(name: str) -> tuple[str, int]:
         path = f"{generation}/omop/{name}"
-        store(marts.table(name), path)
+        store(finish(name, marts.table(name)), path)
         return name, spark.read.parquet(path).count()
 
     # The marts depend only on the stored staging, so they are independent Spark
@@ -63,13 +73,57 @@ def open_generation(spark: SparkSession, generation: str, skip_unreadable: bool
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
+def check_constraints(spark: SparkSession, generation: str) -> str:
+    """Run the declared constraints on a stored generation and keep their verdicts with it.
+
+    Readers find one row per constraint in ``constraints`` and the outcome in ``_GATE``."""
+    quality.dq_constraint_suite(spark, open_generation(spark, generation)).write.parquet(f"{generation}/constraints")
+    failed = spark.read.parquet(f"{generation}/constraints").where(~F.col("passed")).orderBy("test_type", "table_name", "column_name").collect()
+    verdict = ("passed" if not failed else "failed: " + ", ".join(
+        f"{r.test_type}({r.table_name}.{r.column_name})={r.n_failures}" for r in failed))
+    storage.write_marker(spark, f"{generation}/_GATE", verdict)
+    if failed:
+        logging.getLogger("clinilake.warehouse").warning("warehouse build gate %s", verdict)
+    return verdict
+
+
 def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], warehouse_dir: str, note: str = ""
                     ) -> tuple[str, list[tuple[str, int]]]:
-    """Build a new committed generation of the warehouse; (generation, counts)."""
-    generation = storage.new_generation(warehouse_dir)
-    counts = build_into(spark, raw, generation)
-    storage.commit(spark, generation, note)
-    return generation, counts
+    """Build the warehouse anew and replace the last one; (generation, counts)."""
+    def fill(generation: str) -> list[tuple[str, int]]:
+        counts = build_into(spark, raw, generation)
+        check_constraints(spark, generation)
+        return counts
+
+    return storage.publish(spark, warehouse_dir, fill, lambda _: note)
+
+
+def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], stcm: DataFrame, warehouse_dir: str, note: str = "") -> DataFrame:
+    """Build the warehouse anew with the concept map applied, check it, and replace the last one.
+
+    Returns (table_name, n_rows, n_mapped, n_unmapped), the last two NULL for tables
+    without mapped concepts.  The quality report is stored as ``quality/report`` and
+    ``quality/report.json``; failed checks don't stop the refresh."""
+    def fill(generation: str) -> list[tuple]:
+        store(stcm, f"{generation}/vocabulary/source_to_concept_map", sort_by=None)
+        reviewed = spark.read.parquet(f"{generation}/vocabulary/source_to_concept_map")
+        mapped = lambda name, table: vocabulary.apply_concept_map(table, name, reviewed) if name in vocabulary.DOMAIN_NAMES else table
+        counts = build_into(spark, raw, generation, finish=mapped)
+        check_constraints(spark, generation)
+        tables = open_generation(spark, generation, skip_unreadable=True)
+        report = quality.quality_report(spark, tables, raw.get("medications"))
+        report.coalesce(1).write.parquet(f"{generation}/quality/report")
+        storage.write_marker(spark, f"{generation}/quality/report.json", quality.report_json(spark.read.parquet(f"{generation}/quality/report")))
+        unmapped = {r.table_name: r.n_unmapped for r in vocabulary.concept_map_coverage(open_generation(spark, generation)).collect()}
+        return [(name, n, n - unmapped[name] if name in unmapped else None, unmapped.get(name)) for name, n in counts]
+
+    _, rows = storage.publish(spark, warehouse_dir, fill, lambda _: note)
+    return spark.createDataFrame(rows, REFRESH_SCHEMA)
+
+
+def as_built(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables before any concept map was applied: a build leaves all clinical concepts at 0."""
+    return tables | {t: tables[t].withColumn(vocabulary.domain_columns(t)[1], cdm_ops.unmapped()) for t in vocabulary.DOMAIN_NAMES if t in tables}
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:

@@ -13,6 +13,8 @@ stopped halfway is invisible.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,9 +42,17 @@ LOAD_REPORT = T.StructType([T.StructField("table_name", T.StringType()),
                             T.StructField("n_rows", T.LongType())])
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of the export goes on in the next line, which leaves a line with an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def bronze_csv_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """One headed CSV export as a table of text columns named in lower case."""
-    df = (spark.read.options(**CSV_OPTIONS).option("sep", sep)
+    """One headed CSV export as a table of text columns named in lower case.
+
+    Large files are read by many tasks, unless fields with line breaks tie their lines together."""
+    df = (spark.read.options(**CSV_OPTIONS | {"multiLine": str(has_line_breaks(spark, path)).lower()}).option("sep", sep)
           .option("emptyValue", QUOTED_EMPTY).csv(path))
     return df.select(*[text_value(F.col(f"`{c}`")).alias(c.lower()) for c in df.columns])
 
@@ -72,23 +82,28 @@ def export_path(csv_dir: str, name: str) -> str:
 
 def bronze_load(spark: SparkSession, csv_dir: str, bronze_root: str
                 ) -> tuple[str, DataFrame]:
-    """Load every known export of ``csv_dir`` into a new bronze generation.
+    """Load every known export of ``csv_dir`` as the new bronze layer, replacing the last one.
 
     Returns the generation and the report (table_name, status, n_rows); absent
-    exports are 'skipped' with NULL rows.  A missing export folder is an error."""
+    exports are 'skipped' with NULL rows.  The total is logged and stands in the commit
+    marker.  A missing export folder is an error."""
     if not storage.exists(spark, csv_dir):
         raise FileNotFoundError(f"export folder not found: {csv_dir}")
-    generation = storage.new_generation(bronze_root)
-    report = []
-    for name in KNOWN_TABLES:
-        source = export_path(csv_dir, name)
-        if not storage.exists(spark, source):
-            report.append((name, "skipped", None))
-            continue
-        target = f"{generation}/{name}"
-        bronze_csv_scan(spark, source).write.mode("errorifexists").parquet(target)
-        report.append((name, "loaded", spark.read.parquet(target).count()))
-    storage.commit(spark, generation)
+
+    def fill(generation: str) -> list[tuple]:
+        report = []
+        for name in KNOWN_TABLES:
+            source, target = export_path(csv_dir, name), f"{generation}/{name}"
+            if not storage.exists(spark, source):
+                report.append((name, "skipped", None))
+                continue
+            bronze_csv_scan(spark, source).write.mode("errorifexists").parquet(target)
+            report.append((name, "loaded", spark.read.parquet(target).count()))
+        return report
+
+    total = lambda report: sum(n or 0 for _, _, n in report)
+    generation, report = storage.publish(spark, bronze_root, fill, lambda report: f"{total(report)} rows")
+    logging.getLogger("clinilake.bronze").info("loaded %d rows in total", total(report))
     return generation, spark.createDataFrame(report, LOAD_REPORT)
 
 

@@ -4,8 +4,11 @@ A *layer* (the bronze tables, the CDM warehouse, a concept map) lives under a
 root folder as generations: each write goes into a fresh folder
 ``<root>/gen-<nanoseconds>-<uuid>`` and is published by writing a ``_COMMITTED`` marker
 last.  Readers open the newest committed generation, so a job stopped halfway
-leaves nothing visible, a rerun never sees a mix of old and new tables, and no
-job ever deletes data: older generations stay until an operator prunes them.
+leaves nothing visible and a rerun never sees a mix of old and new tables.
+
+:func:`publish` also removes what it replaces, and what a failed build wrote.  It
+removes only folders that this process made; those of other processes are named by
+:func:`leftovers` and in a log line, for an operator to remove.
 
 Shared folders are named by the session: ``spark.checkpoint.dir`` (the cluster's
 shared checkpoint folder) unless ``clinilake.work.dir`` is set.
@@ -13,8 +16,12 @@ shared checkpoint folder) unless ``clinilake.work.dir`` is set.
 
 from __future__ import annotations
 
+import atexit
+import logging
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -95,14 +102,81 @@ def work_dir(spark: SparkSession) -> str:
     return root.rstrip("/") + "/clinilake"
 
 
+#: The folders that this process made, and those of them that each open ``scratch`` block will remove.
+_made: set[str] = set()
+_scratch: list[list[str]] = []
+
+
 def new_generation(root: str) -> str:
-    return f"{root.rstrip('/')}/gen-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    path = f"{root.rstrip('/')}/gen-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that :func:`new_generation` named in this process; leave any other alone."""
+    if path not in _made:
+        return False
+    fs, p = _jvm_fs(spark, path)
+    fs.delete(p, True)
+    _made.discard(path)
+    return True
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders named inside the block at its end, once results are stored."""
+    _scratch.append([])
+    try:
+        yield
+    finally:
+        for path in _scratch.pop():
+            discard(spark, path)
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A folder for intermediate rows.  Outside a ``scratch`` block it stays until the
+    process ends, since tables may still be read from it."""
+    path = new_generation(f"{work_dir(spark)}/{name}")
+    if _scratch:
+        _scratch[-1].append(path)
+    else:
+        fs, p = _jvm_fs(spark, path)
+        atexit.register(lambda: path in _made and fs.delete(p, True))
+    return path
 
 
 def commit(spark: SparkSession, generation: str, note: str = "") -> None:
     write_marker(spark, f"{generation}/{COMMIT_MARKER}", note)
 
 
+def leftovers(spark: SparkSession, root: str) -> list[str]:
+    """The generations under ``root`` that readers don't open: replaced ones and those of stopped runs."""
+    current = current_generation(spark, root)
+    found = [f"{root.rstrip('/')}/{name}" for name, _ in list_dirs(spark, root) if name.startswith("gen-")]
+    return sorted(path for path in found if path != current)
+
+
+def publish(spark: SparkSession, root: str, fill: Callable[[str], object], note: Callable[[object], str] = str) -> tuple[str, object]:
+    """Let ``fill`` write a new generation, switch readers over to it, and remove the replaced one.
+
+    Returns the generation and what ``fill`` returned; ``note`` makes the text of the
+    commit marker from that.  If ``fill`` fails, readers keep the old generation."""
+    generation, finished = new_generation(root), False
+    try:
+        with scratch(spark):
+            result = fill(generation)
+        commit(spark, generation, note(result))
+        finished = True
+    finally:
+        if not finished:
+            discard(spark, generation)
+    kept = [path for path in leftovers(spark, root) if not discard(spark, path)]
+    if kept:
+        logging.getLogger("clinilake.storage").warning("folders of other processes that can be removed: %s", ", ".join(kept))
+    return generation, result
+
+
 def current_generation(spark: SparkSession, root: str) -> str | None:
     """The newest committed generation under ``root``, or None."""
     gens = sorted((n for n, _ in list_dirs(spark, root) if n.startswith("gen-")),

@@ -21,10 +21,13 @@ from pyspark.sql import types as T
 
 from ..operators import cdm as cdm_ops
 from ..operators.keys import with_dense_id
+from ..sources import storage
 from ..sources.bronze import CSV_OPTIONS, QUOTED_EMPTY, text_value
 from .sink import append_batch, read_appended
 
 BATCH_ID_SHIFT = 40
+#: Files that one batch takes together, so that the static tables are joined once for many.
+FILES_PER_BATCH = 64
 
 MEASUREMENT_SCHEMA = T.StructType([
     T.StructField("measurement_id", T.LongType()),
@@ -52,7 +55,7 @@ def _run(writer, checkpoint: str, available_now: bool = True):
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger",
                                                     max_files_per_trigger)
     if fmt == "csv":
@@ -86,9 +89,9 @@ def append_csv_exports(spark: SparkSession, landing_dir: str, columns: list[str]
 
 def stream_measurements(spark: SparkSession, observations_path: str, schema: T.StructType,
                         stg_person: DataFrame, stg_visit: DataFrame, table_dir: str,
-                        checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+                        checkpoint: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Turn streamed observations into measurement rows appended to ``table_dir``."""
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
         rows = cdm_ops.numeric_observations(batch).select(
             "patient", "encounter", "date", "code", "value", "units")
         linked = cdm_ops.link_events(rows, stg_person, stg_visit)
@@ -105,6 +108,10 @@ def stream_measurements(spark: SparkSession, observations_path: str, schema: T.S
             "visit_occurrence_id")
         append_batch(out, table_dir, batch_id)
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with storage.scratch(spark):
+            append(batch, batch_id)
+
     stream = file_stream(spark, observations_path, schema,
                          max_files_per_trigger=max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(process), checkpoint)
@@ -113,7 +120,7 @@ def stream_measurements(spark: SparkSession, observations_path: str, schema: T.S
 
 def stream_condition_pairs(spark: SparkSession, conditions_path: str, schema: T.StructType,
                            stg_person: DataFrame, state_dir: str, checkpoint: str,
-                           max_files_per_trigger: int = 1) -> None:
+                           max_files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Keep the distinct (code, person_id) and (code, description) pairs of the
     streamed conditions in ``state_dir``."""
     persons = stg_person.select(F.col("person_source_value").alias("patient"), "person_id")
