@@ -11,11 +11,14 @@ operators; call the operators directly for other values.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cdm as cdm_ops
-from ..operators import cohort, fhir, profiling, quality, vocabulary
+from ..operators import cohort, eras, fhir, profiling, quality, studies, suggestions, vocabulary
+from ..operators.deduplicate import deduplicate
 from ..operators.keys import with_dense_id
 from ..sources import storage
 from ..sources.stcm import stcm_invalid_rows, stcm_typed
@@ -220,6 +223,38 @@ def cohort_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_requests(requests, cdm, cdm["code_labels"])
 
 
+# -------------------------------------------------------------------- studies
+
+def _cohort(spark: SparkSession, data_dir: str, term: str):
+    """The CDM, and the persons of a condition cohort with their first matching diagnosis."""
+    cdm, labels = _condition_inputs(spark, data_dir)
+    return cdm, studies.index_dates(cdm["condition_occurrence"], labels, term)
+
+
+def clinical_eras(spark: SparkSession, data_dir: str) -> DataFrame:
+    cdm = stored_cdm(spark, data_dir)
+    return eras.clinical_eras(cdm["condition_occurrence"], cdm["drug_exposure"])
+
+
+def condition_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    cdm = stored_cdm(spark, data_dir)
+    return studies.condition_incidence(cdm["condition_occurrence"], cdm["observation_period"])
+
+
+def matched_controls(spark: SparkSession, data_dir: str, term: str = studies.DEFAULT_TERM) -> DataFrame:
+    cdm, cohort_df = _cohort(spark, data_dir, term)
+    return studies.matched_controls(cdm["person"], cohort_df)
+
+
+def cohort_characterization(spark: SparkSession, data_dir: str, term: str = studies.DEFAULT_TERM) -> DataFrame:
+    return studies.cohort_characterization(*_cohort(spark, data_dir, term))
+
+
+def treatment_pathways(spark: SparkSession, data_dir: str, term: str = studies.DEFAULT_TERM) -> DataFrame:
+    cdm, cohort_df = _cohort(spark, data_dir, term)
+    return studies.treatment_pathways(cdm["drug_exposure"], cohort_df)
+
+
 # -------------------------------------------------------------------- quality
 
 def _quality_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -323,6 +358,12 @@ def bronze_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.bronze_duplicate_rows(read_raw_tables(spark, data_dir, identity=False))
 
 
+def bronze_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw tables without repeated rows and ids, with a quarantine of the removed rows."""
+    root = f"{storage.work_dir(spark)}/cleaned/{storage.input_signature(spark, [table_path(data_dir, n) for n in CDM_SOURCES])}"
+    return deduplicate(spark, read_raw_tables(spark, data_dir, identity=False), root)[1]
+
+
 def dropped_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.dropped_event_counts(read_raw_tables(spark, data_dir, identity=False),
                                           stored_cdm(spark, data_dir))
@@ -418,6 +459,20 @@ def concept_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.suggest_concepts(unmapped, _stcm(spark, data_dir))
 
 
+def concept_suggestion_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How suggestions learned from earlier reviews fare on later ones.
+
+    The shares of hits are logged and stand in the commit marker of the stored result."""
+    def fill(generation: str) -> dict:
+        reviews = spark.read.parquet(table_path(data_dir, "concept_reviews"))
+        suggestions.suggestion_accuracy(reviews).write.parquet(f"{generation}/reviews")
+        return suggestions.hit_shares(spark.read.parquet(f"{generation}/reviews")).first().asDict()
+
+    generation, shares = storage.publish(spark, f"{storage.work_dir(spark)}/vocabulary/suggestion_accuracy", fill)
+    logging.getLogger("clinilake.vocabulary").info("suggestions: %s", shares)
+    return spark.read.parquet(f"{generation}/reviews")
+
+
 def concept_map_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the map to the five domain tables as the last run left them, store them
     anew, and report updates and remaining unmapped share.  Jobs that take ``mapped``
