@@ -67,13 +67,14 @@ def _rows(batch: pa.RecordBatch, first: int, offsets: np.ndarray, at: np.ndarray
     """(bucket, hash, doc, place) of the strings or stretches that start at ``at``.
 
     ``place`` holds the copy in its upper and the start in its lower half.  Where an equal
-    one starts earlier in the same slice, it is negated; only the others go to the bucket
-    of their rank.
+    one starts earlier in the same slice, it is negated, and of the hash only the last bits
+    go along; only the others go to the bucket of their rank.
     """
     order = np.lexsort((at, _order(batch, first, len(offsets) - 1)[row], hashes))
     again = np.zeros(len(at), dtype=bool)
     again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
-    buckets = np.where(again, textscan.mix(hashes + at.astype(np.uint64)), ranks)
+    buckets = np.where(again, textscan.mix(hashes + at.astype(np.uint64)) >> np.uint64(40), ranks)  # small numbers take little room
+    hashes = np.where(again, hashes & np.uint64((1 << COUNT_BITS) - 1), hashes)
     place = (batch.column(1).to_numpy().astype(np.int64)[row + first] << 32) + at - offsets[row]
     return pa.RecordBatch.from_arrays(
         [pa.array(buckets.view(np.int64)), pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(row + first)),
@@ -92,7 +93,7 @@ def _stretches(rows: DataFrame, length: int) -> DataFrame:
                 ranks, hashes, low = _samples(data, offsets, length)
                 yield _rows(batch, first, offsets, low, np.searchsorted(offsets, low, side="right") - 1, ranks, hashes)
 
-    return rows.select("doc", "copy", "text").mapInArrow(run, _schema(rows))
+    return rows.select("doc", "copy", "body").mapInArrow(run, _schema(rows))
 
 
 def _strings(texts: DataFrame, length: int) -> DataFrame:
@@ -109,7 +110,7 @@ def _strings(texts: DataFrame, length: int) -> DataFrame:
                 hashes = textscan.span_hashes(data, at, at + length)
                 yield _rows(batch, first, offsets, at, row, hashes, hashes)
 
-    return texts.select("doc", "copy", "text", "open").mapInArrow(run, _schema(texts))
+    return texts.select("doc", "copy", "body", "open").mapInArrow(run, _schema(texts))
 
 
 def repeated_strings(rows: DataFrame, length: int) -> DataFrame:
@@ -135,9 +136,10 @@ def _told_apart(rows: DataFrame) -> DataFrame:
     """``rows`` with ``copy``, the place of a row among those with its id, in order of a hash of their texts."""
     shared = rows.groupBy("doc").count().where("count > 1").select("doc")
     if shared.isEmpty():
-        return rows.withColumn("copy", F.lit(0))
+        # Always 0, but a constant would be taken out of one of the joins by (doc, copy), and the texts shuffled for each.
+        return rows.withColumn("copy", F.coalesce(F.pmod(F.hash("doc"), F.lit(1)), F.lit(0)))
     rows = with_passing(rows, "doc", shared)
-    copy = F.row_number().over(Window.partitionBy("doc").orderBy(F.xxhash64("text"))) - 1
+    copy = F.row_number().over(Window.partitionBy("doc").orderBy(F.xxhash64("body"))) - 1
     return rows.where("passes").withColumn("copy", copy).unionByName(rows.where("not passes").withColumn("copy", F.lit(0))).drop("passes")
 
 
@@ -156,7 +158,8 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False, wi
     if not RUN <= length < RUN + (1 << COUNT_BITS) - 1:
         raise ValueError(f"length must lie between {RUN} and {RUN + (1 << COUNT_BITS) - 2}")
     others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)) if with_row else F.struct()
-    rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), others.alias("row"))
+    # Under their own names the columns would differ in the plans of the two joins, and Spark would shuffle the texts twice.
+    rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("body"), others.alias("row"))
     named = _told_apart(rows.where("doc is not null"))
     cuts = repeated_strings(named, length).groupBy("doc", "copy").agg(F.collect_list(F.struct("low", "n")).alias("cuts"))
 
@@ -182,8 +185,8 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False, wi
                     names=[id_col, "n_bytes", "n_removed", "n_spans", "kept", *columns[3:]])
 
     # Both joins deal the same rows by id, so Spark shuffles the texts once.
-    columns = ["doc", "text", "cuts", "row"][:4 if with_row else 3]
-    listed = named.join(cuts, ["doc", "copy"], "left").select("doc", "text", "cuts", "row")
+    columns = ["doc", "body", "cuts", "row"][:4 if with_row else 3]
+    listed = named.join(cuts, ["doc", "copy"], "left").select("doc", "body", "cuts", "row")
     listed = listed.unionByName(rows.where("doc is null"), allowMissingColumns=True).select(columns)
     schema = StructType([StructField(id_col, rows.schema["doc"].dataType), *(StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")),
                          StructField("kept", StringType() if as_text else BinaryType()), *(rows.schema[c] for c in columns[3:])])
