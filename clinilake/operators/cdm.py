@@ -77,14 +77,22 @@ def _persons(stg_person: DataFrame) -> DataFrame:
     return stg_person.select(F.col("person_source_value").alias("_patient"), "person_id")
 
 
+def visits_of(encounters: DataFrame, stg_person: DataFrame) -> DataFrame:
+    """Each encounter with every person of its patient; those of unknown patients drop out."""
+    return (encounters.select("id", "patient", "start", "stop", "encounterclass", *identity_columns(encounters))
+            .join(_persons(stg_person), F.col("patient") == F.col("_patient")))
+
+
 def stg_visit(encounters: DataFrame, stg_person: DataFrame) -> DataFrame:
-    """Pair encounters with their persons (unknown patients drop out), key the
-    pairs by encounter id, type the dates and map the class to a visit concept."""
-    ident = identity_columns(encounters)
-    paired = (encounters.select("id", "patient", "start", "stop", "encounterclass", *ident)
-              .join(_persons(stg_person), F.col("patient") == F.col("_patient")))
+    """Pair encounters with their persons and key and type the pairs."""
+    return keyed_visits(visits_of(encounters, stg_person))
+
+
+def keyed_visits(paired: DataFrame) -> DataFrame:
+    """Key pairs of encounter and person by encounter id, type the dates and map the
+    class to a visit concept."""
     keyed = with_dense_id(paired, "visit_occurrence_id", order=["id"],
-                          tiebreak=ident + ["person_id"])
+                          tiebreak=identity_columns(paired) + ["person_id"])
     start = date_of_prefix(F.col("start"))
     return keyed.select(
         "visit_occurrence_id",

@@ -12,12 +12,14 @@ operators; call the operators directly for other values.
 from __future__ import annotations
 
 import logging
+import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cdm as cdm_ops
-from ..operators import cohort, eras, fhir, profiling, quality, studies, suggestions, vocabulary
+from ..operators import cohort, eras, fhir, outcomes, profiling, quality, release, studies, suggestions, vocabulary
 from ..operators.deduplicate import deduplicate
 from ..operators.keys import with_dense_id
 from ..sources import storage
@@ -255,6 +257,41 @@ def treatment_pathways(spark: SparkSession, data_dir: str, term: str = studies.D
     return studies.treatment_pathways(cdm["drug_exposure"], cohort_df)
 
 
+def condition_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    cdm = stored_cdm(spark, data_dir)
+    return outcomes.condition_survival(cdm["condition_occurrence"], cdm["death"], cdm["observation_period"])
+
+
+def drug_event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    cdm = stored_cdm(spark, data_dir)
+    return outcomes.drug_event_sequences(cdm["drug_exposure"], cdm["condition_occurrence"])
+
+
+def cohort_attrition(spark: SparkSession, data_dir: str, term: str = studies.DEFAULT_TERM,
+                     criteria: Sequence[outcomes.Criterion] = outcomes.DEFAULT_CRITERIA) -> DataFrame:
+    """The cohort with the first criterion that each person fails.
+
+    The persons left after each criterion are logged and stored beside it as ``steps``."""
+    def fill(generation: str) -> dict:
+        cdm, cohort_df = _cohort(spark, data_dir, term)
+        labels = {domain: read_raw(spark, data_dir, table, identity=False).select("code", "description").distinct()
+                  for domain, table in (("condition", "conditions"), ("drug", "medications"), ("procedure", "procedures"))}
+        outcomes.cohort_attrition(cdm, labels, cohort_df, criteria).write.parquet(f"{generation}/persons")
+        outcomes.persons_left(spark.read.parquet(f"{generation}/persons"), criteria).write.parquet(f"{generation}/steps")
+        return {r.description: r.n_persons for r in spark.read.parquet(f"{generation}/steps").orderBy("criterion").collect()}
+
+    generation, left = storage.publish(spark, f"{storage.work_dir(spark)}/studies/attrition", fill)
+    logging.getLogger("clinilake.studies").info("persons left: %s", left)
+    return spark.read.parquet(f"{generation}/persons")
+
+
+def research_release(spark: SparkSession, data_dir: str, k: int = release.DEFAULT_K) -> DataFrame:
+    """Events without identities.  Releases under one ``clinilake.release.secret`` share
+    their pseudonyms; without that setting each release has its own."""
+    secret = spark.conf.get("clinilake.release.secret", None)
+    return release.research_release(stored_cdm(spark, data_dir), secret.encode() if secret else secrets.token_bytes(32), k)
+
+
 # -------------------------------------------------------------------- quality
 
 def _quality_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -41,12 +41,15 @@ def build_into(spark: SparkSession, raw: dict[str, DataFrame], generation: str,
     """Store staging, code labels and the nine CDM tables under ``generation``; (CDM table, rows).
 
     ``finish`` gets each CDM table by name before it is stored."""
-    staged = cdm_ops.Cdm(raw)
-    store(staged.stg_person, f"{generation}/staging/stg_person")
-    sp = spark.read.parquet(f"{generation}/staging/stg_person")
-    store(cdm_ops.stg_visit(raw["encounters"], sp),
-          f"{generation}/staging/stg_visit")
-    sv = spark.read.parquet(f"{generation}/staging/stg_visit")
+    store(cdm_ops.stg_person(raw["patients"]), f"{generation}/staging/stg_person")
+    store(cdm_ops.stg_visit(raw["encounters"], spark.read.parquet(f"{generation}/staging/stg_person")), f"{generation}/staging/stg_visit")
+    return store_marts(spark, raw, generation, parallel_tables, finish)
+
+
+def store_marts(spark: SparkSession, raw: dict[str, DataFrame], generation: str, parallel_tables: int = 4,
+                finish: Callable[[str, DataFrame], DataFrame] = lambda name, table: table) -> list[tuple[str, int]]:
+    """Store code labels and the nine CDM tables beside the staging of ``generation``; (CDM table, rows)."""
+    sp, sv = (spark.read.parquet(f"{generation}/staging/{name}") for name in STAGING_TABLES)
     marts = cdm_ops.Cdm(raw, stg_person_df=sp, stg_visit_df=sv)
 
     def build_one(name: str) -> tuple[str, int]:
