@@ -33,6 +33,12 @@ LENGTH, RUN = 100, 48
 COUNT_BITS = 7
 
 
+def _unpacked(spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The first start and the number of starts of each span; both share one number, as lists of numbers are small."""
+    spans = spans.to_numpy(zero_copy_only=False)
+    return spans >> COUNT_BITS, spans & ((1 << COUNT_BITS) - 1)
+
+
 def _samples(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Stretches of strings with one sample: rank, hash with the number of starts, and first start."""
     starts = np.flatnonzero(textscan.inside_texts(offsets, length))
@@ -103,7 +109,7 @@ def _strings(texts: DataFrame, length: int) -> DataFrame:
             for first, data, offsets in textscan.slices(batch.column(2)):
                 lists = batch.column(3).slice(first, len(offsets) - 1)
                 n = np.diff(lists.offsets.to_numpy())
-                low, count = (lists.flatten().field(k).to_numpy().astype(np.int64) for k in ("low", "n"))
+                low, count = _unpacked(lists.flatten())
                 row = np.repeat(np.arange(len(n)), n)
                 at = np.repeat(low + offsets[row] - np.cumsum(np.r_[0, count])[:-1], count) + np.arange(count.sum())
                 row = np.repeat(row, count)
@@ -114,22 +120,22 @@ def _strings(texts: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_strings(rows: DataFrame, length: int) -> DataFrame:
-    """(doc, copy, low, n): runs of starts in ``rows`` (doc, copy, text) whose strings start earlier too."""
+    """(doc, copy, span): runs of starts in ``rows`` (doc, copy, text) whose strings start earlier too."""
     bucket = Window.partitionBy("bucket")
     follows = F.lag("hash").over(bucket.orderBy("hash", "doc", "place")) == F.col("hash")
     again = (F.col("place") < 0) | F.coalesce(follows, F.lit(False))
     place = F.greatest("place", F.bitwise_not("place"))
-    copy, low = F.shiftright(place, 32).cast("int").alias("copy"), place.bitwiseAND(0xFFFFFFFF).cast("int").alias("low")
+    copy, low = F.shiftright(place, 32).cast("int").alias("copy"), F.shiftleft(place.bitwiseAND(0xFFFFFFFF), COUNT_BITS)
     found = (_stretches(rows, length)
              .withColumn("again", again)
              .withColumn("mixed", F.min("hash").over(bucket) != F.max("hash").over(bucket))
              .where("again or mixed")
-             .select("doc", copy, low, F.col("hash").bitwiseAND((1 << COUNT_BITS) - 1).cast("int").alias("n"), "again"))
+             .select("doc", copy, low.bitwiseOR(F.col("hash").bitwiseAND((1 << COUNT_BITS) - 1)).alias("span"), "again"))
     found = stored(found, "stretches")
-    open_ = found.where("not again").groupBy("doc", "copy").agg(F.collect_list(F.struct("low", "n")).alias("open"))
+    open_ = found.where("not again").groupBy("doc", "copy").agg(F.collect_list("span").alias("open"))
     single = _strings(rows.join(open_, ["doc", "copy"]), length)
-    single = single.withColumn("again", again).where("again").select("doc", copy, low, F.lit(1).alias("n"))
-    return found.where("again").select("doc", "copy", "low", "n").unionByName(single)
+    single = single.withColumn("again", again).where("again").select("doc", copy, low.bitwiseOR(F.lit(1).cast("long")).alias("span"))
+    return found.where("again").select("doc", "copy", "span").unionByName(single)
 
 
 def _told_apart(rows: DataFrame) -> DataFrame:
@@ -161,7 +167,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False, wi
     # Under their own names the columns would differ in the plans of the two joins, and Spark would shuffle the texts twice.
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("body"), others.alias("row"))
     named = _told_apart(rows.where("doc is not null"))
-    cuts = repeated_strings(named, length).groupBy("doc", "copy").agg(F.collect_list(F.struct("low", "n")).alias("cuts"))
+    cuts = repeated_strings(named, length).groupBy("doc", "copy").agg(F.collect_list("span").alias("cuts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,7 +176,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False, wi
                 for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True), first):
                     cuts, gone = batch.column(2)[i].values, np.zeros(b - a, dtype=bool)
                     if cuts is not None and b > a:
-                        low, n = (cuts.field(k).to_numpy() for k in ("low", "n"))
+                        low, n = _unpacked(cuts)
                         edge = np.zeros(b - a + 1, dtype=np.int64)
                         np.add.at(edge, np.minimum(low, b - a), 1)
                         np.add.at(edge, np.minimum(low + n + length - 1, b - a), -1)
