@@ -96,3 +96,9 @@ def test_bundle_import(spark, scratch):
     assert {t: df.count() for t, df in tables.items()} == {"person": 2, "visit_occurrence": 1, "condition_occurrence": 2, "measurement": 1}
     assert tables["condition_occurrence"].join(tables["person"], "person_id").where("year_of_birth = 1980").count() == 2
     assert fhir_import.import_bundles(spark, bundles.limit(0), f"{scratch}/none").count() == 0
+
+
+def test_bundle_key_is_made_once_per_bundle(spark):
+    bundles = spark.createDataFrame([('{"entry":[]}',)], "value string")
+    plan = fhir_import.read_resources(bundles)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sha2(") == 1 and plan.index("Generate ") < plan.index("sha2(")  # a plan reads from its last step
