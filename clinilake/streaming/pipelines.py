@@ -92,20 +92,10 @@ def stream_measurements(spark: SparkSession, observations_path: str, schema: T.S
                         checkpoint: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Turn streamed observations into measurement rows appended to ``table_dir``."""
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = cdm_ops.numeric_observations(batch).select(
-            "patient", "encounter", "date", "code", "value", "units")
-        linked = cdm_ops.link_events(rows, stg_person, stg_visit)
-        keyed = with_dense_id(linked, "_local_id")
-        out = keyed.select(
+        linked = cdm_ops.linked_measurements(batch, stg_person, stg_visit)
+        out = with_dense_id(linked, "_local_id").select(
             ((F.lit(batch_id + 1).cast("long") * F.lit(1 << BATCH_ID_SHIFT))
-             + F.col("_local_id")).alias("measurement_id"),
-            "person_id", cdm_ops.unmapped().alias("measurement_concept_id"),
-            cdm_ops.date_of_prefix(F.col("date")).alias("measurement_date"),
-            cdm_ops.ehr_type().alias("measurement_type_concept_id"),
-            cdm_ops.lenient_double(F.col("value")).alias("value_as_number"),
-            F.col("units").alias("unit_source_value"),
-            F.col("code").alias("measurement_source_value"),
-            "visit_occurrence_id")
+             + F.col("_local_id")).alias("measurement_id"), *linked.columns)
         append_batch(out, table_dir, batch_id)
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -107,3 +107,10 @@ def test_observation_takes_other_types(cdm):
     # ' numeric' and 'text' qualify; 'Numeric' and NULL types do not.
     assert types == ["1e3", "Never"]
     assert cdm["observation"].where(F.col("observation_concept_id") != 0).count() == 0
+
+
+def test_rows_are_numbered_without_the_texts_they_were_linked_by(spark):
+    tables = Cdm(raw_tables(spark))
+    for name in ("condition_occurrence", "drug_exposure", "procedure_occurrence", "measurement", "observation"):
+        stored = spark.read.parquet(*tables[name].inputFiles())
+        assert set(stored.columns) == set(tables[name].columns) - {tables[name].columns[0]}
