@@ -36,6 +36,7 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"
 # The CSV parser reports a quoted empty field as this marker, so it can be told
 # apart from an unquoted empty field (NULL) and turned back into ''.
 QUOTED_EMPTY = "\u0000quoted-empty\u0000"
+ROWS_PER_FILE = 1_000_000
 
 LOAD_REPORT = T.StructType([T.StructField("table_name", T.StringType()),
                             T.StructField("status", T.StringType()),
@@ -49,7 +50,7 @@ def has_line_breaks(spark: SparkSession, path: str) -> bool:
 
 
 def bronze_csv_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """One headed CSV export as a table of text columns named in lower case.
+    """One CSV export, a headed file or a folder of them, as a table of text columns named in lower case.
 
     Large files are read by many tasks, unless fields with line breaks tie their lines together."""
     df = (spark.read.options(**CSV_OPTIONS | {"multiLine": str(has_line_breaks(spark, path)).lower()}).option("sep", sep)
@@ -66,11 +67,14 @@ def csv_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 
-def write_csv_export(df: DataFrame, path: str) -> None:
-    """Write a raw table as one headed CSV export that :func:`bronze_csv_scan` reads
-    back exactly: NULL as an unquoted empty field, '' as a quoted one."""
-    (df.coalesce(1).write.mode("errorifexists")
-     .options(header="true", quote='"', escape='"', quoteAll="false",
+def write_csv_export(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write a raw table as a headed CSV export that :func:`bronze_csv_scan` reads
+    back exactly: NULL as an unquoted empty field, '' as a quoted one.
+
+    The export is a folder of headed files with at most ``rows_per_file`` rows each, so no
+    task writes or reads the whole table, even if fields with line breaks tie a file together."""
+    (df.write.mode("errorifexists")
+     .options(maxRecordsPerFile=str(rows_per_file), header="true", quote='"', escape='"', quoteAll="false",
               emptyValue='""', ignoreLeadingWhiteSpace="false",
               ignoreTrailingWhiteSpace="false")
      .csv(path))

@@ -60,3 +60,11 @@ def test_warehouse_scan_rejects_unsafe_names(spark, scratch):
             safe_name(bad)
     with pytest.raises(FileNotFoundError):
         read_cdm_table(spark, f"{scratch}/none", "person")
+
+
+def test_large_export_has_many_files(spark, scratch):
+    rows = [(str(i), None if i % 3 else "", "two\nlines") for i in range(50)]
+    bronze.write_csv_export(spark.createDataFrame(rows, "a string, b string, c string").repartition(2), f"{scratch}/out", rows_per_file=10)
+    back = bronze.bronze_csv_scan(spark, f"{scratch}/out")
+    assert len(back.inputFiles()) >= 5
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
