@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.text import digest
 from ..sources.tables import CDM_SOURCE_COLUMNS, data_columns
 from .cdm import DOMAINS
 
@@ -40,12 +41,14 @@ def bronze_schema_check(spark: SparkSession, tables: dict[str, DataFrame | None]
 
 
 def bronze_duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, distinct rows and repeated ids per raw table."""
+    """Rows, distinct rows and repeated ids per raw table.
+
+    Rows are told apart by their digests, so a task holds 32 bytes a row, not its texts."""
     rows = []
     for table in CDM_SOURCE_COLUMNS:
         df = tables[table].select(*data_columns(tables[table]))
-        n_rows = df.count()
-        n_distinct = df.distinct().count()
+        copies = df.groupBy(digest(*(F.col(f"`{c}`") for c in df.columns)).alias("row")).count()
+        n_distinct, n_rows = copies.agg(F.count(F.lit(1)), F.coalesce(F.sum("count"), F.lit(0))).first()
         n_ids = None
         if table in ("patients", "encounters"):
             n_ids = df.groupBy("id").count().where(F.col("count") > 1).count()

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from clinilake.functions.text import digest
 from clinilake.operators import quality
 from clinilake.operators.cdm import CDM_TABLES, Cdm
 
@@ -87,3 +88,9 @@ def test_constraints_name_the_damaged_table(spark, tables):
     cut = tables | {"person": tables["person"].limit(0)}
     broken = {r.table_name: r.n_failures for r in quality.dq_relationships(spark, cut).collect()}
     assert broken["visit_occurrence"] == tables["visit_occurrence"].count()
+
+
+def test_rows_have_digests_of_one_size(spark):
+    rows = spark.createDataFrame([("ab", "c"), ("a", "bc"), ("a", None), ("a", ""), (None, "a"), ("-", "x" * 999), ("ab", "c")], "a string, b string")
+    digests = [bytes(r[0]) for r in rows.select(digest("a", "b")).collect()]
+    assert len(set(digests)) == 6 and digests[0] == digests[-1] and {len(d) for d in digests} == {32}
