@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import digest
 from ..sources import storage
 
 #: Tables with one row per id, and the others, of which equal rows are removed.
@@ -16,9 +17,16 @@ RUN = 4096
 def counted_rows(table: DataFrame, id_col: str | None) -> DataFrame:
     """Each different row with ``_n``, how often it came, and ``_keep``, whether one of them stays.
 
-    Equal rows are combined before they are shuffled.  Of different rows with one id the
+    Digests show which rows are repeated; only those are grouped by their texts, as most
+    rows come once and would fill a task's memory.  Of different rows with one id the
     first in text order stays; a NULL id is none, so rows without one are not compared."""
-    rows = table.groupBy(*(F.col(f"`{c}`") for c in table.columns)).agg(F.count(F.lit(1)).alias("_n"))
+    columns = [F.col(f"`{c}`") for c in table.columns]
+    keyed = table.withColumn("_digest", digest(*columns))
+    path = storage.scratch_folder(table.sparkSession, "repeated")  # stored, so that joins know if it is small
+    keyed.groupBy("_digest").count().where("count > 1").select("_digest").write.parquet(path)
+    repeated = table.sparkSession.read.parquet(path)
+    once = keyed.join(repeated, "_digest", "left_anti").select(*columns, F.lit(1).cast("long").alias("_n"))
+    rows = once.unionByName(keyed.join(repeated, "_digest", "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")))
     if id_col is None:
         return rows.withColumn("_keep", F.lit(True))
     first = F.row_number().over(Window.partitionBy(id_col).orderBy(*(F.col(f"`{c}`") for c in table.columns)))
