@@ -4,7 +4,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from clinilake.operators.cdm import Cdm
+from clinilake.functions.text import compact_key
+from clinilake.operators.cdm import Cdm, link_events
 
 from .fixtures import raw_tables
 
@@ -114,3 +115,16 @@ def test_rows_are_numbered_without_the_texts_they_were_linked_by(spark):
     for name in ("condition_occurrence", "drug_exposure", "procedure_occurrence", "measurement", "observation"):
         stored = spark.read.parquet(*tables[name].inputFiles())
         assert set(stored.columns) == set(tables[name].columns) - {tables[name].columns[0]}
+
+
+def test_short_join_keys_tell_all_texts_apart(spark):
+    uuid = "0f0e0d0c-0b0a-4908-8706-050403020100"  # made up, like all texts here
+    texts = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), bytes.fromhex(uuid.replace("-", "")[:14]).decode(), "", "\0", "p1", "p1\0"]
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "t string").select("t", compact_key(F.col("t")).alias("k")).collect()
+    assert len({bytes(r.k) for r in rows}) == len(rows)
+    assert len(next(r.k for r in rows if r.t == uuid)) == 16
+
+
+def test_linked_events_hold_ids_instead_of_texts(spark, cdm):
+    linked = link_events(raw_tables(spark)["conditions"], cdm.stg_person, cdm.stg_visit)
+    assert sorted(linked.columns) == ["code", "description", "person_id", "start", "stop", "visit_occurrence_id"]
