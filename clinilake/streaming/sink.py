@@ -21,7 +21,7 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: int) -> bool:
     if storage.exists(spark, marker):
         return False
     folder = storage.new_generation(f"{table_dir}/data").rsplit("/", 1)[1]
-    df.write.mode("errorifexists").parquet(f"{table_dir}/data/{folder}")
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{table_dir}/data/{folder}")
     storage.write_marker(spark, marker, folder)
     return True
 
