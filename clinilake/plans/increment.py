@@ -34,9 +34,13 @@ def add_delivery(spark: SparkSession, earlier: dict[str, DataFrame], delivery: d
         new_persons = cdm_ops.stg_person(delivery["patients"])
         store(_numbered_on(old["stg_person"], new_persons, "person_id"), f"{generation}/staging/stg_person")
         persons = spark.read.parquet(f"{generation}/staging/stg_person")
+        # Stored apart, the few added persons are known to be few, and all earlier encounters
+        # need not be shuffled to find theirs.
+        added = storage.scratch_folder(spark, "added_persons")
+        store(persons.where("added"), added)
         # A visit is new if its encounter is, or if its person is.
         pairs = cdm_ops.visits_of(delivery["encounters"], persons).unionByName(
-            cdm_ops.visits_of(earlier["encounters"], persons.where("added")))
+            cdm_ops.visits_of(earlier["encounters"], spark.read.parquet(added)))
         store(_numbered_on(old["stg_visit"], cdm_ops.keyed_visits(pairs), "visit_occurrence_id"), f"{generation}/staging/stg_visit")
         store_marts(spark, {name: earlier[name].unionByName(delivery[name]) for name in earlier}, generation)
         check_constraints(spark, generation)

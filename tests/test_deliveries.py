@@ -4,6 +4,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from clinilake.plans import fhir_import, increment, warehouse
 from clinilake.sources import storage
@@ -53,6 +54,30 @@ def test_second_delivery(spark, scratch):
     assert contents(warehouse.open_warehouse(spark, f"{scratch}/grown")) == grown
 
 
+def test_earlier_encounters_stay_in_place_when_few_persons_are_added(spark, scratch, monkeypatch):
+    raw = raw_tables(spark)
+    first, second = split(raw)
+    many = spark.range(20_000).select(F.sha1(F.col("id").cast("string")).alias("id"), F.lit("1980-01-01").alias("birthdate"))
+    first["patients"] = first["patients"].unionByName(many, allowMissingColumns=True)
+    warehouse.build_warehouse(spark, first, f"{scratch}/grown")
+    plans, visits_of = [], increment.cdm_ops.visits_of
+
+    def watched(encounters, persons):
+        pairs = visits_of(encounters, persons)
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return pairs
+
+    monkeypatch.setattr(increment.cdm_ops, "visits_of", watched)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        increment.add_delivery(spark, first, second, f"{scratch}/grown")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    of_delivery, of_earlier = plans
+    assert "SortMergeJoin" in of_delivery and "SortMergeJoin" not in of_earlier and "BroadcastHashJoin" in of_earlier
+
+
 def test_stopped_delivery_leaves_the_old_warehouse(spark, scratch, monkeypatch):
     first, second = split(raw_tables(spark))
     generation, _ = warehouse.build_warehouse(spark, first, f"{scratch}/grown")
